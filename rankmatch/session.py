@@ -46,8 +46,14 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        # A single-machine session has no cluster folder: use a fresh local one,
+        # registered on the context so every later job of the session shares it.
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rankmatch-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 

@@ -30,3 +30,9 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data():
+    """The smallest regular tables, for jobs that run end to end several times."""
+    return os.path.join(data_root(), "sf0.001")

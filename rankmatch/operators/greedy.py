@@ -14,27 +14,8 @@ from pyspark.sql import functions as F
 MAX, MIN = "max", "min"
 
 
-def greedy_matching(edges: DataFrame, group_cols: list[str], objective: str = MAX,
-                    min_weight: float | None = 1e-9, carry: list[str] | None = None,
-                    decimals: int = 9) -> DataFrame:
-    """Kept edges of each pool.
-
-    Order: weight rounded to ``decimals`` places, descending for ``"max"`` and
-    ascending for ``"min"``, then ``seq1``, then ``seq2``. Under ``"max"`` edges at
-    or below ``min_weight`` are never kept (``None`` keeps all); ``"min"`` keeps
-    any sign. ``carry`` names more edge columns to return.
-    """
-    if objective not in (MAX, MIN):
-        raise ValueError(f"objective must be {MAX!r} or {MIN!r}")
-    carry = list(carry or [])
-    e = edges
-    if objective == MAX and min_weight is not None:
-        e = e.filter(F.col("weight") > F.lit(min_weight))
-    rounded = F.round(F.col("weight"), decimals)
-    order_key = -rounded if objective == MAX else rounded
-    item = F.struct(order_key.alias("k"), "seq1", "seq2", "weight", *carry)
-    pools = e.groupBy(*group_cols).agg(F.sort_array(F.collect_list(item)).alias("_edges"))
-
+def _fold(edges_col):
+    """Greedy fold over an array of edge structs already sorted best first."""
     def step(acc, x):
         free = ~F.array_contains(acc["used"], x["seq1"]) & ~F.array_contains(acc["used"], x["seq2"])
         taken = F.struct(F.concat(acc["used"], F.array(x["seq1"], x["seq2"])).alias("used"),
@@ -42,7 +23,51 @@ def greedy_matching(edges: DataFrame, group_cols: list[str], objective: str = MA
         return F.when(free, taken).otherwise(acc)
 
     start = F.struct(F.array().cast("array<bigint>").alias("used"),
-                     F.filter(F.col("_edges"), lambda x: F.lit(False)).alias("kept"))
-    kept = pools.select(*group_cols, F.aggregate("_edges", start, step)["kept"].alias("_kept"))
-    return (kept.select(*group_cols, F.explode("_kept").alias("_e"))
-            .select(*group_cols, "_e.seq1", "_e.seq2", "_e.weight", *[f"_e.{c}" for c in carry]))
+                     F.filter(edges_col, lambda x: F.lit(False)).alias("kept"))
+    return F.aggregate(edges_col, start, step)["kept"]
+
+
+def _ordered(items, objective: str, min_weight: float | None, decimals: int):
+    """The pool's edges in the objective's order, with the sign filter applied."""
+    keep = items
+    if objective == MAX and min_weight is not None:
+        keep = F.filter(items, lambda x: x["weight"] > F.lit(min_weight))
+    sign = -1.0 if objective == MAX else 1.0
+    keyed = F.transform(keep, lambda x: F.struct((F.lit(sign) * F.round(x["weight"], decimals)).alias("k"),
+                                                  x["seq1"].alias("seq1"), x["seq2"].alias("seq2"),
+                                                  x["e"].alias("e")))
+    return F.transform(F.sort_array(keyed), lambda x: x["e"])
+
+
+def greedy_matchings(edges: DataFrame, group_cols: list[str],
+                     objectives: list[tuple[str, float | None]], carry: list[str] | None = None,
+                     decimals: int = 9) -> DataFrame:
+    """Kept edges of each pool under several objectives at once, tagged ``objective``.
+
+    Each pool's edges are collected once; every objective sorts and folds the
+    same array, so the edges are computed and shuffled a single time.
+    Order: weight rounded to ``decimals`` places, descending for ``"max"`` and
+    ascending for ``"min"``, then ``seq1``, then ``seq2``. Under ``"max"`` edges
+    at or below the given minimum weight are never kept (``None`` keeps all).
+    """
+    for objective, _ in objectives:
+        if objective not in (MAX, MIN):
+            raise ValueError(f"objective must be {MAX!r} or {MIN!r}")
+    carry = list(carry or [])
+    item = F.struct("seq1", "seq2", "weight", *carry)
+    pools = edges.groupBy(*group_cols).agg(
+        F.collect_list(F.struct(F.col("seq1"), F.col("seq2"), F.col("weight"), item.alias("e"))).alias("_items"))
+    tagged = F.array(*[F.struct(F.lit(o).alias("objective"),
+                                _fold(_ordered(F.col("_items"), o, mw, decimals)).alias("kept"))
+                       for o, mw in objectives])
+    return (pools.select(*group_cols, F.explode(tagged).alias("_o"))
+            .select(*group_cols, F.col("_o.objective").alias("objective"), F.explode("_o.kept").alias("_e"))
+            .select(*group_cols, "objective", "_e.seq1", "_e.seq2", "_e.weight", *[f"_e.{c}" for c in carry]))
+
+
+def greedy_matching(edges: DataFrame, group_cols: list[str], objective: str = MAX,
+                    min_weight: float | None = 1e-9, carry: list[str] | None = None,
+                    decimals: int = 9) -> DataFrame:
+    """Kept edges of each pool under one objective (see ``greedy_matchings``)."""
+    mw = min_weight if objective == MAX else None
+    return greedy_matchings(edges, group_cols, [(objective, mw)], carry, decimals).drop("objective")

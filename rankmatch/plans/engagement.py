@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ..functions.ids import match_id
 from ..functions.scoring import EVALUATOR, MATCHER, add_outcome_odds, add_pair_churn, side
 from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history
-from ..operators.greedy import MAX, MIN, greedy_matching
+from ..operators.greedy import MAX, MIN, greedy_matching, greedy_matchings
 from ..operators.pools import arrival_pools, pair_groups, pool_edges
 from ..operators.positions import arrival_positions
+from ..session import shared_dir
 from . import inputs
 
 KEYS = ["bucket"]
@@ -159,41 +160,50 @@ def greedy_min_matching(spark: SparkSession, base: str, pool_size: int = 8) -> D
 def pool_size_sweep(spark: SparkSession, base: str, sizes=(2, 4, 8, 16)) -> DataFrame:
     """Engagement matching across pool sizes and both objectives.
 
-    Requests are decoded, enriched and ranked once; each pool size is a
-    projection of the same positions (identical sub-plans share their shuffles),
-    and every (size, objective) result is reduced in one aggregation.
+    Requests are decoded, enriched and ranked once and that table is
+    checkpointed to the shared folder; every pool size is a projection of it,
+    the edges of all sizes are scored in one pass, and each pool's edges are
+    matched under both objectives from a single collected array.
     """
     enriched = enriched_requests(inputs.decoded(spark, base), inputs.history(spark, base))
-    ranked = arrival_positions(enriched, KEYS, with_totals=True)
+    ranked = checkpointed(arrival_positions(enriched, KEYS, with_totals=True))
     fields = [f for f in POOL_FIELDS if f in enriched.columns]
-    member_parts, kept_parts = [], []
+    pooled_parts, edge_parts = [], []
     for p in sizes:
         lit_p = F.lit(p)
-        pooled = (ranked.withColumn("pool_id", F.floor((F.col("pos") - 1) / lit_p).cast("bigint"))
+        pooled = (ranked.withColumn("pool_size", lit_p.cast("int"))
+                  .withColumn("pool_id", F.floor((F.col("pos") - 1) / lit_p).cast("bigint"))
                   .withColumn("partial", (F.col("pool_id") == F.floor((F.col("group_rows") - 1) / lit_p))
                               & (F.pmod(F.col("group_rows"), lit_p) != 0)))
-        member_parts.append(pooled.select(lit_p.cast("int").alias("pool_size"), "partial"))
+        pooled_parts.append(pooled.select("pool_size", "partial"))
         full = pooled.filter(~F.col("partial"))
-        edges = add_pair_churn(pool_edges(full, KEYS, fields), P1, P2, MATCHER)
-        for objective in (MAX, MIN):
-            kept = greedy_matching(edges, [*KEYS, "pool_id"], objective,
-                                   MIN_WEIGHT if objective == MAX else None, carry=["mmr1", "mmr2"])
-            kept_parts.append(kept.select(lit_p.cast("int").alias("pool_size"),
-                                          F.lit(objective).alias("objective"), "weight",
-                                          F.abs(F.col("mmr1") - F.col("mmr2")).alias("gap")))
-    members = _union(member_parts).groupBy("pool_size").agg(
+        edge_parts.append(pool_edges(full, [*KEYS, "pool_size"], fields))
+    edges = add_pair_churn(_union(edge_parts), P1, P2, MATCHER)
+    kept = greedy_matchings(edges, ["pool_size", *KEYS, "pool_id"], [(MAX, MIN_WEIGHT), (MIN, None)],
+                            carry=["mmr1", "mmr2"])
+    members = _union(pooled_parts).groupBy("pool_size").agg(
         F.count_if("partial").alias("waiting_players"),
         F.count_if(~F.col("partial")).alias("members"))
     grid = members.withColumn("objective", F.explode(F.array(F.lit(MAX), F.lit(MIN))))
-    kept = _union(kept_parts).groupBy("pool_size", "objective").agg(
-        F.count(F.lit(1)).alias("matches"), F.avg("weight").alias("mean_weight"), F.avg("gap").alias("mean_gap"))
-    out = grid.join(kept, ["pool_size", "objective"], "left")
+    stats = kept.groupBy("pool_size", "objective").agg(
+        F.count(F.lit(1)).alias("matches"), F.avg("weight").alias("mean_weight"),
+        F.avg(F.abs(F.col("mmr1") - F.col("mmr2"))).alias("mean_gap"))
+    out = grid.join(stats, ["pool_size", "objective"], "left")
     matches = F.coalesce(F.col("matches"), F.lit(0).cast("bigint"))
     return out.select("pool_size", "objective", matches.alias("matches"), "waiting_players",
                       (F.col("members") - F.lit(2) * matches).alias("dropped_players"),
                       "mean_weight", "mean_gap")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage, for a
+    table that several branches of one job read."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -65,21 +65,35 @@ def unmatched_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def strategy_comparison(spark: SparkSession, base: str) -> DataFrame:
-    """Both strategies on the same requests: matched, dropped, waiting, gap and churn."""
+    """Both strategies on the same requests: matched, dropped, waiting, gap and churn.
+
+    Each strategy runs once; its pairs (matched or dropped) and waiting rows go
+    through one history join and one aggregation with conditional measures.
+    """
     decoded, history = inputs.decoded(spark, base), inputs.history(spark, base)
-    scored = with_evaluator_churn(strategy_matches(decoded, history), history)
-    per_match = scored.groupBy("strategy").agg(
-        F.count(F.lit(1)).alias("matches"), F.avg("gap").alias("avg_gap"),
-        (F.sum(F.col("churn1") + F.col("churn2")) / (F.lit(2) * F.count(F.lit(1)))).alias("avg_churn"))
-    left = unmatched(decoded, history).groupBy("strategy").agg(
-        F.count_if(F.col("status") == "dropped").alias("dropped"),
-        F.count_if(F.col("status") == "waiting").alias("waiting"))
+    eomm, sbmm = both_strategies(decoded, history)
+    rows = eomm.select(F.lit("eomm").alias("strategy"),
+                       F.when(F.col("matched"), F.lit("pair")).otherwise(F.lit("dropped")).alias("kind"),
+                       *STRATEGY_FIELDS).unionByName(
+        sbmm.select(F.lit("sbmm").alias("strategy"), "kind", *STRATEGY_FIELDS))
+    scored = with_evaluator_churn(rows, history)
+    pair = F.col("kind") == "pair"
+    per = scored.groupBy("strategy").agg(
+        F.count_if(pair).alias("matches"),
+        (F.lit(2) * F.count_if(F.col("kind") == "dropped")).alias("dropped"),
+        F.count_if(F.col("kind") == "wait").alias("_waits"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.avg(F.when(pair, F.col("gap"))).alias("avg_gap"),
+        (F.sum(F.when(pair, F.col("churn1") + F.col("churn2"))) / (F.lit(2) * F.count_if(pair))).alias("avg_churn"))
     requests = decoded.agg(F.count(F.lit(1)).alias("requests"))
     names = requests.withColumn("strategy", F.explode(F.array(F.lit("eomm"), F.lit("sbmm"))))
-    out = names.join(per_match, "strategy", "left").join(left, "strategy", "left")
+    out = names.join(per, "strategy", "left")
     zero = F.lit(0).cast("bigint")
+    # engagement leaves a band's odd last request waiting: requests not in any pair
+    eomm_wait = F.col("requests") - F.lit(2) * F.coalesce(F.col("_rows"), zero)
+    waiting = F.when(F.col("strategy") == "eomm", eomm_wait).otherwise(F.coalesce(F.col("_waits"), zero))
     return out.select("strategy", "requests", F.coalesce("matches", zero).alias("matches"),
-                      F.coalesce("dropped", zero).alias("dropped"), F.coalesce("waiting", zero).alias("waiting"),
+                      F.coalesce("dropped", zero).alias("dropped"), waiting.alias("waiting"),
                       "avg_gap", "avg_churn")
 
 

@@ -119,3 +119,14 @@ def test_region_keyed_engagement_never_mixes_regions(spark, odd_dir):
                                     ["bucket", "region"]).filter("matched")
     assert m.filter(~F.col("region1").eqNullSafe(F.col("region2"))).count() == 0
     assert m.count() == engagement.region_keyed_engagement_matches(spark, odd_dir).count()
+
+
+def test_strategy_comparison_accounts_for_every_request(spark, odd_dir):
+    for r in comparison.strategy_comparison(spark, odd_dir).collect():
+        assert 2 * r["matches"] + r["dropped"] + r["waiting"] == r["requests"]
+    un = {(r["strategy"], r["status"]): r["count"]
+          for r in comparison.unmatched_requests(spark, odd_dir).groupBy("strategy", "status").count().collect()}
+    got = {r["strategy"]: r for r in comparison.strategy_comparison(spark, odd_dir).collect()}
+    assert got["eomm"]["dropped"] == un.get(("eomm", "dropped"), 0)
+    assert got["eomm"]["waiting"] == un.get(("eomm", "waiting"), 0)
+    assert got["sbmm"]["waiting"] == un.get(("sbmm", "waiting"), 0)

@@ -230,8 +230,8 @@ def run_completeness(spark: SparkSession, base: str) -> DataFrame:
 
 def run_log_rewrite(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Write logs partitioned by run, rewrite the first run alone, and count rows per run read back."""
-    from ..session import job_dir
-    root = root or job_dir(spark, "run_logs", base)
+    from ..session import run_dir
+    root = root or run_dir(spark, "run_logs", base)
     matches = inputs.matches_logged(spark, base)
     sends = inputs.sends_logged(spark, base)
     write_run_logs(matches, sends, root)

@@ -12,7 +12,7 @@ from ..operators.decode import DECODED_COLUMNS
 from ..operators.validate import is_open_case, route_accepted, scan_posts, validate_posts
 from ..sources.history import conflicts, first_offered, replace_table
 from ..sources.tables import read_table
-from ..session import job_dir
+from ..session import job_dir, run_dir
 from . import inputs
 
 # ---- queue -----------------------------------------------------------------------------
@@ -137,11 +137,11 @@ def gateway_intake(spark: SparkSession, base: str, out_root: str | None = None,
     posts = read_table(spark, base, "gateway_posts")
     validated = validate_posts(posts)
     routed = route_accepted(validated)
-    root = out_root or job_dir(spark, "gateway_intake", base)
+    root = out_root or run_dir(spark, "gateway_intake", base)
     (routed.select("post_id", F.pmod("msg_partition", F.lit(partitions)).alias("msg_partition"), "value")
-     .write.mode("overwrite").partitionBy("msg_partition").parquet(f"{root}/queue"))
+     .write.mode("append").partitionBy("msg_partition").parquet(f"{root}/queue"))
     (validated.filter(~F.col("accepted")).select("post_id", "reason", "body", "posted_at")
-     .write.mode("overwrite").parquet(f"{root}/rejects"))
+     .write.mode("append").parquet(f"{root}/rejects"))
     return routed
 
 

@@ -66,3 +66,10 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     digest = hashlib.sha1("|".join(os.path.abspath(i) if "://" not in i else i
                                    for i in inputs).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/rankmatch/{job}-{digest}"
+
+
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of a job, under the job's folder: a run never
+    replaces files another run wrote."""
+    import uuid
+    return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex[:12]}"

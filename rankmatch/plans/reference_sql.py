@@ -368,8 +368,13 @@ SELECT trial, strategy, num_players, count(*) FILTER (WHERE sent) AS sent_player
        count(*) FILTER (WHERE matched AND NOT sent) AS matched_unsent
 FROM j GROUP BY ALL"""
 
-MATCH_LOG_SCAN_COUNTS = f"""WITH {MATCHES_CTE}
-SELECT trial, strategy, num_players, count(*) AS n FROM m GROUP BY ALL"""
+RUN_LOG_REWRITE = f"""WITH {MATCHES_CTE},
+mc AS (SELECT trial, strategy, num_players, count(*) AS match_rows FROM m GROUP BY ALL),
+sc AS (SELECT trial, strategy, num_players, count(*) AS send_rows FROM sends GROUP BY ALL)
+SELECT coalesce(mc.trial, sc.trial) AS trial, coalesce(mc.strategy, sc.strategy) AS strategy,
+       coalesce(mc.num_players, sc.num_players) AS num_players, coalesce(match_rows, 0) AS match_rows,
+       coalesce(send_rows, 0) AS send_rows
+FROM mc FULL OUTER JOIN sc ON mc.trial = sc.trial AND mc.strategy = sc.strategy AND mc.num_players = sc.num_players"""
 
 # Query name -> reference SQL, for the jobs whose result plain SQL states exactly.
 BY_QUERY = {
@@ -405,4 +410,5 @@ BY_QUERY = {
     "wait_by_bucket": WAIT_BY_BUCKET,
     "receipt_timeline": RECEIPT_TIMELINE,
     "run_completeness": RUN_COMPLETENESS,
+    "run_log_rewrite": RUN_LOG_REWRITE,
 }

@@ -19,7 +19,7 @@ from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history
 from ..operators.greedy import MAX, MIN, greedy_matching, greedy_matchings
 from ..operators.pools import arrival_pools, pair_groups, pool_edges
 from ..operators.positions import arrival_positions
-from ..session import shared_dir
+from ..session import materialize
 from . import inputs
 
 KEYS = ["bucket"]
@@ -51,7 +51,7 @@ def engagement_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = K
                      min_weight: float | None = MIN_WEIGHT, namespace: str = "eomm") -> DataFrame:
     """All arrival pairs, scored, with ``matched`` (weight above ``min_weight``) and a
     stable ``match_id``."""
-    pairs = scored_arrival_pairs(enriched_requests(decoded, history), keys)
+    pairs = scored_arrival_pairs(materialize(enriched_requests(decoded, history)), keys)
     ok = F.lit(True) if min_weight is None else F.col("weight") > F.lit(min_weight)
     return (pairs.withColumn("matched", ok)
             .withColumn("match_id", match_id(namespace, *[F.col(k) for k in keys], F.col("seq1"), F.col("seq2"))))
@@ -70,7 +70,7 @@ def candidate_edges(decoded: DataFrame, history: DataFrame, pool_size: int = 8,
                     keys: list[str] = KEYS) -> DataFrame:
     """Every pair of members of each full pool as a churn-weighted edge (matcher
     scoring, player 1 the earlier arrival)."""
-    pooled = arrival_pools(enriched_requests(decoded, history), keys, pool_size)
+    pooled = arrival_pools(materialize(enriched_requests(decoded, history)), keys, pool_size)
     full = pooled.filter(~F.col("partial"))
     fields = [f for f in POOL_FIELDS if f in full.columns]
     return add_pair_churn(pool_edges(full, keys, fields), P1, P2, MATCHER)
@@ -166,7 +166,7 @@ def pool_size_sweep(spark: SparkSession, base: str, sizes=(2, 4, 8, 16)) -> Data
     matched under both objectives from a single collected array.
     """
     enriched = enriched_requests(inputs.decoded(spark, base), inputs.history(spark, base))
-    ranked = checkpointed(arrival_positions(enriched, KEYS, with_totals=True))
+    ranked = materialize(arrival_positions(enriched, KEYS, with_totals=True))
     fields = [f for f in POOL_FIELDS if f in enriched.columns]
     pooled_parts, edge_parts = [], []
     for p in sizes:
@@ -195,15 +195,6 @@ def pool_size_sweep(spark: SparkSession, base: str, sizes=(2, 4, 8, 16)) -> Data
                       "mean_weight", "mean_gap")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage, for a
-    table that several branches of one job read."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import match_id
 from ..operators.pools import arrival_pools
 from ..operators.skill import SKILL_LIMIT, skill_sweep, sorted_buffer_pairs, threshold_pairs
+from ..session import materialize
 from . import inputs
 
 KEYS = ["bucket"]
@@ -17,7 +18,7 @@ KEYS = ["bucket"]
 def skill_outcome(decoded: DataFrame, keys: list[str] = KEYS, limit: int = SKILL_LIMIT) -> DataFrame:
     """Skill rule per group: 'pair' rows with a stable match id and 'wait' rows for
     requests still waiting at the end."""
-    swept = skill_sweep(decoded, keys, limit)
+    swept = skill_sweep(materialize(decoded), keys, limit)
     return swept.withColumns({
         "gap": F.col("mmr2") - F.col("mmr1"),
         "match_id": F.when(F.col("kind") == "pair",

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -73,3 +74,17 @@ def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     replaces files another run wrote."""
     import uuid
     return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    For an input that several branches of one job read (for instance decoded
+    requests, which positions read twice): the costly upstream work (JSON
+    parsing, deduplication, the history join) runs once, and a lost executor
+    re-reads the written table instead of recomputing it.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

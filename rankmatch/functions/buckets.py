@@ -62,3 +62,14 @@ def band_rating_span(bucket: int, model: BandModel = DEFAULT_BANDS) -> tuple[int
     if bucket <= 0 or bucket >= model.bands - 1:
         return None
     return icuts[bucket - 1], icuts[bucket] - 1
+
+
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """Start of the UTC-aligned interval of ``seconds`` holding ``ts``, whatever the
+    session time zone (minutes and hours of the epoch, not of local time)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(seconds)) * F.lit(seconds))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

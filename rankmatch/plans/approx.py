@@ -7,7 +7,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.buckets import DEFAULT_BANDS
+from ..functions.buckets import DEFAULT_BANDS, utc_day
 from . import inputs
 
 
@@ -15,7 +15,7 @@ def approx_distinct_players(spark: SparkSession, base: str, rsd: float = 0.01) -
     """Distinct requesting players per band and UTC day by HyperLogLog++ (relative
     standard deviation ``rsd``), with exact request counts."""
     d = inputs.decoded(spark, base)
-    return (d.groupBy("bucket", F.to_date("enqueued_at").alias("day"))
+    return (d.groupBy("bucket", utc_day(F.col("enqueued_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.approx_count_distinct("id", rsd).cast("double").alias("players_estimate")))
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.buckets import DEFAULT_BANDS, lower_cut_table
+from ..functions.buckets import DEFAULT_BANDS, lower_cut_table, utc_floor
 from ..functions.scoring import WIN, churn_likelihood
 from ..operators.decode import DECODED_COLUMNS
 from ..operators.validate import is_open_case, route_accepted, scan_posts, validate_posts
@@ -80,7 +80,7 @@ def late_message_audit(spark: SparkSession, base: str, late_seconds: float = LAT
            .withColumn("_ahead", F.greatest("_local", "_prior"))
            .withColumn("_lateness", F.col("_ahead") - F.col("_ts")))
     late = F.col("_lateness") > F.lit(late_seconds)
-    return (lat.groupBy("msg_partition", F.date_trunc("hour", "enqueued_at").alias("hour"))
+    return (lat.groupBy("msg_partition", utc_floor(F.col("enqueued_at"), 3600).alias("hour"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(late).alias("late_messages"),
                  F.max(F.when(late, F.col("_lateness"))).alias("max_lateness_seconds")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import match_id
 from ..functions.scoring import EVALUATOR, MATCHER, add_outcome_odds, add_pair_churn, side
-from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history
+from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history, hot_ids
 from ..operators.greedy import MAX, MIN, greedy_matching, greedy_matchings
 from ..operators.pools import arrival_pools, pair_groups, pool_edges
 from ..operators.positions import arrival_positions
@@ -34,24 +34,40 @@ def enriched_requests(decoded: DataFrame, history: DataFrame) -> DataFrame:
     return attach_history(decoded, history)
 
 
-def arrival_pairs(enriched: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+def enrich_ranked(ranked: DataFrame, requests: DataFrame, history: DataFrame) -> DataFrame:
+    """History for ranked requests, hot players spread over several tasks.
+
+    ``requests`` is the materialised table the ranking came from; hot ids are
+    counted on it, which costs a scan of narrow columns and no re-decoding.
+    """
+    return attach_history(ranked, history, hot=hot_ids(requests, "id"))
+
+
+def arrival_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Per group, requests in ``seq`` order paired first with second, third with
-    fourth...; player 1 is the earlier. A group's odd last request is not paired."""
-    ranked = arrival_positions(enriched, keys).withColumn("_pair", F.floor((F.col("pos") - 1) / 2))
+    fourth...; player 1 is the earlier. A group's odd last request is not paired.
+
+    Requests are materialised once (positions read them twice), ranked, then
+    enriched with history, then paired.
+    """
+    d = materialize(decoded)
+    ranked = arrival_positions(d, keys).withColumn("_pair", F.floor((F.col("pos") - 1) / 2))
+    enriched = enrich_ranked(ranked, d, history)
     fields = [f for f in POOL_FIELDS if f in enriched.columns]
-    return pair_groups(ranked, [*keys, "_pair"], "pos", fields).drop("_pair")
+    return pair_groups(enriched, [*keys, "_pair"], "pos", fields).drop("_pair")
 
 
-def scored_arrival_pairs(enriched: DataFrame, keys: list[str] = KEYS, variant: str = MATCHER) -> DataFrame:
+def scored_arrival_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS,
+                         variant: str = MATCHER) -> DataFrame:
     """Arrival pairs with outcome odds, each side's expected churn and the weight."""
-    return add_pair_churn(arrival_pairs(enriched, keys), P1, P2, variant)
+    return add_pair_churn(arrival_pairs(decoded, history, keys), P1, P2, variant)
 
 
 def engagement_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS,
                      min_weight: float | None = MIN_WEIGHT, namespace: str = "eomm") -> DataFrame:
     """All arrival pairs, scored, with ``matched`` (weight above ``min_weight``) and a
     stable ``match_id``."""
-    pairs = scored_arrival_pairs(materialize(enriched_requests(decoded, history)), keys)
+    pairs = scored_arrival_pairs(decoded, history, keys)
     ok = F.lit(True) if min_weight is None else F.col("weight") > F.lit(min_weight)
     return (pairs.withColumn("matched", ok)
             .withColumn("match_id", match_id(namespace, *[F.col(k) for k in keys], F.col("seq1"), F.col("seq2"))))
@@ -70,8 +86,9 @@ def candidate_edges(decoded: DataFrame, history: DataFrame, pool_size: int = 8,
                     keys: list[str] = KEYS) -> DataFrame:
     """Every pair of members of each full pool as a churn-weighted edge (matcher
     scoring, player 1 the earlier arrival)."""
-    pooled = arrival_pools(materialize(enriched_requests(decoded, history)), keys, pool_size)
-    full = pooled.filter(~F.col("partial"))
+    d = materialize(decoded)
+    pooled = arrival_pools(d, keys, pool_size)
+    full = materialize(enrich_ranked(pooled.filter(~F.col("partial")), d, history))
     fields = [f for f in POOL_FIELDS if f in full.columns]
     return add_pair_churn(pool_edges(full, keys, fields), P1, P2, MATCHER)
 
@@ -96,7 +113,7 @@ def player_enrichment(spark: SparkSession, base: str) -> DataFrame:
 
 def arrival_pair_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every arrival pair of each bucket scored the way the matcher scores it."""
-    p = scored_arrival_pairs(enriched_requests(inputs.decoded(spark, base), inputs.history(spark, base)))
+    p = scored_arrival_pairs(inputs.decoded(spark, base), inputs.history(spark, base))
     return p.select("bucket", "seq1", "seq2", "id1", "id2", "win", "draw", "loss", "churn1", "churn2", "weight")
 
 
@@ -113,7 +130,7 @@ def region_keyed_engagement_matches(spark: SparkSession, base: str) -> DataFrame
 
 def dropped_pair_report(spark: SparkSession, base: str) -> DataFrame:
     """Per band, arrival pairs the solver drops because their weight is not positive."""
-    p = scored_arrival_pairs(enriched_requests(inputs.decoded(spark, base), inputs.history(spark, base)))
+    p = scored_arrival_pairs(inputs.decoded(spark, base), inputs.history(spark, base))
     return (p.groupBy("bucket")
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.count_if(F.col("weight") <= F.lit(MIN_WEIGHT)).alias("dropped_pairs"),
@@ -123,7 +140,7 @@ def dropped_pair_report(spark: SparkSession, base: str) -> DataFrame:
 def scoring_variant_disagreement(spark: SparkSession, base: str) -> DataFrame:
     """Arrival pairs whose odds differ between the matcher's and the evaluator's rule
     for the opponent's losing streak."""
-    pairs = arrival_pairs(enriched_requests(inputs.decoded(spark, base), inputs.history(spark, base)))
+    pairs = arrival_pairs(inputs.decoded(spark, base), inputs.history(spark, base))
     both = add_outcome_odds(pairs, P1, P2, MATCHER, prefix="m_")
     both = add_outcome_odds(both, P1, P2, EVALUATOR, prefix="e_")
     tol = F.lit(1e-12)
@@ -165,9 +182,10 @@ def pool_size_sweep(spark: SparkSession, base: str, sizes=(2, 4, 8, 16)) -> Data
     the edges of all sizes are scored in one pass, and each pool's edges are
     matched under both objectives from a single collected array.
     """
-    enriched = enriched_requests(inputs.decoded(spark, base), inputs.history(spark, base))
-    ranked = materialize(arrival_positions(enriched, KEYS, with_totals=True))
-    fields = [f for f in POOL_FIELDS if f in enriched.columns]
+    d = materialize(inputs.decoded(spark, base))
+    ranked = materialize(enrich_ranked(arrival_positions(d, KEYS, with_totals=True), d,
+                                       inputs.history(spark, base)))
+    fields = [f for f in POOL_FIELDS if f in ranked.columns]
     pooled_parts, edge_parts = [], []
     for p in sizes:
         lit_p = F.lit(p)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.buckets import band_of
 from ..functions.scoring import EVALUATOR, add_pair_churn, side
-from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history
+from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history, hot_ids
 from ..sources.logs import RUN, has_receipt, latest_sends, read_run_logs, write_run_logs
 from . import inputs
 
@@ -21,11 +21,14 @@ P1, P2 = side("1"), side("2")
 
 def refresh_players(matches: DataFrame, history: DataFrame) -> DataFrame:
     """Both sides' five history fields from the history table when the id has a row
-    (null as 0), otherwise as logged."""
+    (null as 0), otherwise as logged. Players in many matches are spread over
+    several join tasks."""
+    hot = hot_ids(matches, ["id1", "id2"])
     out = matches
     for s in ("1", "2"):
         keep = {f: f"{f}{s}" for f in PLAYER_HISTORY_FIELDS}
-        out = attach_history(out, history, id_col=f"id{s}", keep=keep, suffix=s).drop(f"has_history{s}")
+        out = attach_history(out, history, id_col=f"id{s}", keep=keep, suffix=s, hot=hot,
+                             salt_cols=["match_id", f"id{s}"]).drop(f"has_history{s}")
     return out
 
 

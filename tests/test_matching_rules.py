@@ -130,3 +130,18 @@ def test_strategy_comparison_accounts_for_every_request(spark, odd_dir):
     assert got["eomm"]["dropped"] == un.get(("eomm", "dropped"), 0)
     assert got["eomm"]["waiting"] == un.get(("eomm", "waiting"), 0)
     assert got["sbmm"]["waiting"] == un.get(("sbmm", "waiting"), 0)
+
+
+def test_salted_history_join_equals_plain_join(spark):
+    from rankmatch.operators.enrich import attach_history, hot_ids
+    # Made-up requests: player 7 sends most of them, player 9 has no history row.
+    reqs = [(i, 7 if i % 4 else (9 if i % 8 == 0 else i)) for i in range(400)]
+    requests = spark.createDataFrame(reqs, "seq bigint, id int")
+    history = spark.createDataFrame([(7, 3, 1, 0, 2, 5), (4, None, 2, 1, 0, 0)],
+                                    "player_id bigint, games_won int, games_lost int, games_tied int, "
+                                    "last_game_result int, streak_count int")
+    hot = hot_ids(requests, "id", fraction=0.1)
+    assert {r["_hot_id"] for r in hot.collect()} == {7, 9}
+    plain = sorted(tuple(r) for r in attach_history(requests, history).collect())
+    salted = sorted(tuple(r) for r in attach_history(requests, history, hot=hot, salts=8).collect())
+    assert plain == salted and len(salted) == 400

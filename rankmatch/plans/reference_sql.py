@@ -239,6 +239,24 @@ SELECT post_id,
        json_type(j) IS DISTINCT FROM 'OBJECT' AS malformed, posted_at
 FROM t"""
 
+REQUEST_VALIDATION = """WITH t AS (SELECT post_id, CASE WHEN json_valid(body) THEN body END AS j FROM gateway_posts),
+k AS (SELECT post_id, j, json_type(j) AS jt, json_type(j, '$.id') AS it, json_type(j, '$.mmr') AS mt,
+             json_type(j, '$.region') AS rt, json_extract_string(j, '$.mmr') AS ms FROM t),
+v AS (SELECT *, CASE WHEN mt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(ms AS DOUBLE)
+                     WHEN mt = 'VARCHAR' AND regexp_full_match(trim(ms), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                          THEN TRY_CAST(trim(ms) AS DOUBLE)
+                     WHEN mt = 'BOOLEAN' THEN CASE WHEN ms = 'true' THEN 1.0e0 ELSE 0.0e0 END END AS m FROM k),
+r AS (SELECT *, CASE WHEN jt IS DISTINCT FROM 'OBJECT' THEN 'not_object'
+                     WHEN it IS NULL OR mt IS NULL OR rt IS NULL THEN 'missing'
+                     WHEN it <> 'VARCHAR' THEN 'bad_id'
+                     WHEN m IS NULL THEN 'bad_mmr'
+                     WHEN rt <> 'VARCHAR' THEN 'bad_region' END AS reason FROM v)
+SELECT post_id, reason IS NULL AS accepted, reason,
+       CASE WHEN reason IS NULL THEN json_extract_string(j, '$.id') END AS id,
+       CASE WHEN reason IS NULL THEN m END AS mmr,
+       CASE WHEN reason IS NULL THEN json_extract_string(j, '$.region') END AS region
+FROM r"""
+
 _RUN = r"""regexp_extract(run_file, '^(.*)/([^/_]+)_([0-9]+)_player_(matches|timestamps)[.]json$', 1) AS trial,
        lower(regexp_extract(run_file, '^(.*)/([^/_]+)_([0-9]+)_player_(matches|timestamps)[.]json$', 2)) AS strategy,
        TRY_CAST(regexp_extract(run_file, '^(.*)/([^/_]+)_([0-9]+)_player_(matches|timestamps)[.]json$', 3) AS INTEGER) AS num_players"""
@@ -398,6 +416,7 @@ BY_QUERY = {
     "sorted_neighbor_pairs": SORTED_NEIGHBOR_PAIRS,
     "threshold_neighbor_pairs": THRESHOLD_NEIGHBOR_PAIRS,
     "gateway_post_scan": GATEWAY_POST_SCAN,
+    "request_validation": REQUEST_VALIDATION,
     "latest_send_times": LATEST_SEND_TIMES,
     "player_wait_times": PLAYER_WAIT_TIMES,
     "rating_gap_stats": RATING_GAP_STATS,

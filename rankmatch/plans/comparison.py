@@ -13,8 +13,9 @@ from ..functions.ids import match_id
 from ..functions.scoring import EVALUATOR, add_pair_churn, side
 from ..operators.enrich import attach_history
 from ..operators.pools import arrival_pools
+from ..operators.records import as_records, encode_records
 from . import inputs
-from .engagement import engagement_pairs
+from .engagement import engagement_pairs, unmatched_engagement
 from .skill import skill_outcome
 
 P1, P2 = side("1"), side("2")
@@ -47,13 +48,8 @@ def unmatched(decoded: DataFrame, history: DataFrame) -> DataFrame:
     """Requests each strategy leaves without a match: 'dropped' when the engagement
     solver rejected their pair, 'waiting' otherwise."""
     eomm, sbmm = both_strategies(decoded, history)
-    dropped = eomm.filter(~F.col("matched")).select(
-        F.explode(F.array("seq1", "seq2")).alias("seq")).withColumn("_dropped", F.lit(True))
-    matched = eomm.filter("matched").select(F.explode(F.array("seq1", "seq2")).alias("seq"))
-    req = decoded.select("seq", "bucket", "id", "mmr")
-    e = (req.join(matched, "seq", "left_anti").join(dropped, "seq", "left")
-         .select(F.lit("eomm").alias("strategy"), "seq", "bucket", "id", "mmr",
-                 F.when(F.col("_dropped"), F.lit("dropped")).otherwise(F.lit("waiting")).alias("status")))
+    e = unmatched_engagement(decoded, eomm).select(F.lit("eomm").alias("strategy"), "seq", "bucket", "id",
+                                                   "mmr", "status")
     s = (sbmm.filter(F.col("kind") == "wait")
          .select(F.lit("sbmm").alias("strategy"), F.col("seq1").alias("seq"), "bucket",
                  F.col("id1").alias("id"), F.col("mmr1").alias("mmr"), F.lit("waiting").alias("status")))
@@ -148,25 +144,6 @@ def pool_wait_by_bucket(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- records and messages ---------------------------------------------------------------
 
-def player_record(s: str) -> "F.Column":
-    """A side of a flat pair as the matcher's player record."""
-    return F.struct(F.col(f"id{s}").alias("id"), F.col(f"mmr{s}").alias("mmr"), F.col(f"region{s}").alias("region"),
-                    F.lit(0.0).alias("churnLikelihood"), F.col(f"win_count{s}").alias("winCount"),
-                    F.col(f"loss_count{s}").alias("lossCount"), F.col(f"tie_count{s}").alias("tieCount"),
-                    F.col(f"last_game_result{s}").alias("lastGameResult"), F.col(f"streak{s}").alias("streak"))
-
-
-def as_records(pairs: DataFrame) -> DataFrame:
-    """Nested match records: id and both full player records."""
-    return pairs.select("match_id", player_record("1").alias("player1"), player_record("2").alias("player2"))
-
-
-def encode_records(records: DataFrame) -> DataFrame:
-    """One JSON message per record with all nine player fields, nulls written out."""
-    body = F.struct(F.col("match_id").alias("matchId"), "player1", "player2")
-    return records.select("match_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
-
-
 def match_records(spark: SparkSession, base: str) -> DataFrame:
     """Engagement matches as nested match records with enriched history."""
     m = engagement_pairs(inputs.decoded(spark, base), inputs.history(spark, base)).filter("matched")

@@ -19,7 +19,8 @@ from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history, hot_ids
 from ..operators.greedy import MAX, MIN, greedy_matching, greedy_matchings
 from ..operators.pools import arrival_pools, pair_groups, pool_edges
 from ..operators.positions import arrival_positions
-from ..session import materialize
+from ..operators.records import as_records
+from ..session import materialize, run_dir
 from . import inputs
 
 KEYS = ["bucket"]
@@ -43,14 +44,16 @@ def enrich_ranked(ranked: DataFrame, requests: DataFrame, history: DataFrame) ->
     return attach_history(ranked, history, hot=hot_ids(requests, "id"))
 
 
-def arrival_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+def arrival_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS,
+                  materialized: bool = False) -> DataFrame:
     """Per group, requests in ``seq`` order paired first with second, third with
     fourth...; player 1 is the earlier. A group's odd last request is not paired.
 
-    Requests are materialised once (positions read them twice), ranked, then
-    enriched with history, then paired.
+    Requests are materialised once (positions read them twice; pass
+    ``materialized=True`` when they already are), ranked, then enriched with
+    history, then paired.
     """
-    d = materialize(decoded)
+    d = decoded if materialized else materialize(decoded)
     ranked = arrival_positions(d, keys).withColumn("_pair", F.floor((F.col("pos") - 1) / 2))
     enriched = enrich_ranked(ranked, d, history)
     fields = [f for f in POOL_FIELDS if f in enriched.columns]
@@ -58,16 +61,17 @@ def arrival_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS
 
 
 def scored_arrival_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS,
-                         variant: str = MATCHER) -> DataFrame:
+                         variant: str = MATCHER, materialized: bool = False) -> DataFrame:
     """Arrival pairs with outcome odds, each side's expected churn and the weight."""
-    return add_pair_churn(arrival_pairs(decoded, history, keys), P1, P2, variant)
+    return add_pair_churn(arrival_pairs(decoded, history, keys, materialized), P1, P2, variant)
 
 
 def engagement_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS,
-                     min_weight: float | None = MIN_WEIGHT, namespace: str = "eomm") -> DataFrame:
+                     min_weight: float | None = MIN_WEIGHT, namespace: str = "eomm",
+                     materialized: bool = False) -> DataFrame:
     """All arrival pairs, scored, with ``matched`` (weight above ``min_weight``) and a
     stable ``match_id``."""
-    pairs = scored_arrival_pairs(decoded, history, keys)
+    pairs = scored_arrival_pairs(decoded, history, keys, materialized=materialized)
     ok = F.lit(True) if min_weight is None else F.col("weight") > F.lit(min_weight)
     return (pairs.withColumn("matched", ok)
             .withColumn("match_id", match_id(namespace, *[F.col(k) for k in keys], F.col("seq1"), F.col("seq2"))))
@@ -117,9 +121,32 @@ def arrival_pair_scores(spark: SparkSession, base: str) -> DataFrame:
     return p.select("bucket", "seq1", "seq2", "id1", "id2", "win", "draw", "loss", "churn1", "churn2", "weight")
 
 
-def engagement_match_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Engagement matches over the request table, pools of two per rating band."""
-    return engagement_matches(inputs.decoded(spark, base), inputs.history(spark, base)).select(*MATCH_COLUMNS)
+def unmatched_engagement(decoded: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Requests in no accepted pair: 'dropped' when the solver rejected their pair,
+    'waiting' for a band's odd last request."""
+    dropped = (pairs.filter(~F.col("matched")).select(F.explode(F.array("seq1", "seq2")).alias("seq"))
+               .withColumn("_dropped", F.lit(True)))
+    matched = pairs.filter("matched").select(F.explode(F.array("seq1", "seq2")).alias("seq"))
+    req = decoded.select("seq", "bucket", "id", "mmr")
+    return (req.join(matched, "seq", "left_anti").join(dropped, "seq", "left")
+            .select("seq", "bucket", "id", "mmr",
+                    F.when(F.col("_dropped"), F.lit("dropped")).otherwise(F.lit("waiting")).alias("status")))
+
+
+def engagement_match_batch(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Engagement matches over the request table, pools of two per rating band.
+
+    Writes the matches as nested match records and the unmatched requests
+    (waiting or dropped) under ``out_root`` (a new folder under the shared folder
+    by default) and returns the flat matches.
+    """
+    decoded = materialize(inputs.decoded(spark, base))
+    pairs = materialize(engagement_pairs(decoded, inputs.history(spark, base), materialized=True))
+    root = out_root or run_dir(spark, "engagement_match_batch", base)
+    matches = pairs.filter("matched")
+    as_records(matches).write.mode("append").parquet(f"{root}/match_records")
+    unmatched_engagement(decoded, pairs).write.mode("append").parquet(f"{root}/unmatched")
+    return matches.select(*MATCH_COLUMNS)
 
 
 def region_keyed_engagement_matches(spark: SparkSession, base: str) -> DataFrame:

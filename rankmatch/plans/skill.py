@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ..functions.ids import match_id
 from ..operators.pools import arrival_pools
 from ..operators.skill import SKILL_LIMIT, skill_sweep, sorted_buffer_pairs, threshold_pairs
-from ..session import materialize
+from ..operators.records import as_records, with_zero_history
+from ..session import materialize, run_dir
 from . import inputs
 
 KEYS = ["bucket"]
@@ -33,9 +34,22 @@ def skill_matches(decoded: DataFrame, keys: list[str] = KEYS, limit: int = SKILL
 MATCH_COLUMNS = ["bucket", "seq1", "seq2", "id1", "id2", "mmr1", "mmr2", "gap", "match_id"]
 
 
-def skill_match_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Per band, each arrival takes the lowest-rated waiting request within 100, else waits."""
-    return skill_matches(inputs.decoded(spark, base)).select(*MATCH_COLUMNS)
+def skill_match_batch(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Per band, each arrival takes the lowest-rated waiting request within 100, else waits.
+
+    Writes the matches as nested match records with zero history fields and the
+    requests still waiting under ``out_root`` (a new folder under the shared
+    folder by default) and returns the flat matches.
+    """
+    outcome = materialize(skill_outcome(inputs.decoded(spark, base)))
+    root = out_root or run_dir(spark, "skill_match_batch", base)
+    pairs = outcome.filter(F.col("kind") == "pair")
+    as_records(with_zero_history(pairs)).write.mode("append").parquet(f"{root}/match_records")
+    (outcome.filter(F.col("kind") == "wait")
+     .select(F.col("seq1").alias("seq"), "bucket", F.col("id1").alias("id"), F.col("mmr1").alias("mmr"),
+             F.lit("waiting").alias("status"))
+     .write.mode("append").parquet(f"{root}/waiting"))
+    return pairs.select(*MATCH_COLUMNS)
 
 
 def region_keyed_skill_matches(spark: SparkSession, base: str) -> DataFrame:

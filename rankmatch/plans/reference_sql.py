@@ -114,6 +114,39 @@ scored AS (
             {_churn('(1.0e0 - win)', 'draw', 'loss', '2')} AS churn2
   FROM odds)"""
 
+REGION_KEYED_ENGAGEMENT_MATCHES = f"""WITH {DECODE_CTES},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY bucket, region ORDER BY seq) AS pos FROM enriched),
+pairs AS (
+  SELECT a.bucket, a.region, {_pair_cols('a', 'b')}
+  FROM ranked a JOIN ranked b ON a.bucket = b.bucket AND a.region IS NOT DISTINCT FROM b.region
+                             AND b.pos = a.pos + 1 AND a.pos % 2 = 1),
+odds AS (SELECT *, {_odds(False)} FROM pairs),
+scored AS (
+  SELECT *, {_churn('win', 'draw', 'loss', '1')} AS churn1,
+            {_churn('(1.0e0 - win)', 'draw', 'loss', '2')} AS churn2
+  FROM odds)
+SELECT bucket, region, seq1, seq2, id1, id2, mmr1, mmr2, churn1 + churn2 AS weight,
+       {_uuid('eomm', 'bucket, region, seq1, seq2')} AS match_id
+FROM scored WHERE churn1 + churn2 > 1e-9"""
+
+SCORING_VARIANT_DISAGREEMENT = f"""WITH {ARRIVAL_PAIR_CTES},
+both_odds AS (SELECT bucket, seq1, seq2,
+                     m.win AS matcher_win, m.loss AS matcher_loss, e.win AS evaluator_win, e.loss AS evaluator_loss
+              FROM (SELECT *, {_odds(False)} FROM pairs) m
+              JOIN (SELECT seq1 AS s1, {_odds(True)} FROM pairs) e ON e.s1 = m.seq1)
+SELECT * FROM both_odds
+WHERE abs(matcher_win - evaluator_win) > 1e-12 OR abs(matcher_loss - evaluator_loss) > 1e-12"""
+
+BUCKET_ENGAGEMENT_QUALITY = f"""WITH {ARRIVAL_PAIR_CTES},
+accepted AS (SELECT * EXCLUDE (win, draw, loss, churn1, churn2) FROM scored WHERE churn1 + churn2 > 1e-9),
+ev AS (SELECT *, {_odds(True)} FROM accepted),
+ec AS (SELECT bucket, abs(mmr1 - mmr2) AS gap, {_churn('win', 'draw', 'loss', '1')} AS c1,
+              {_churn('(1.0e0 - loss)', 'draw', '(1.0e0 - win)', '2')} AS c2 FROM ev),
+v AS (SELECT bucket, c1 AS c FROM ec UNION ALL SELECT bucket, c2 FROM ec),
+g AS (SELECT bucket, count(*) AS matches, avg(gap) AS avg_gap, stddev_pop(gap) AS std_gap FROM ec GROUP BY bucket),
+c AS (SELECT bucket, avg(c) AS avg_churn, stddev_pop(c) AS std_churn FROM v GROUP BY bucket)
+SELECT g.bucket, matches, avg_gap, std_gap, avg_churn, std_churn FROM g JOIN c USING (bucket)"""
+
 PLAYER_DECODE = f"""WITH {DECODE_CTES}
 SELECT seq, msg_partition, id, mmr, region, bucket, enqueued_at FROM decoded"""
 
@@ -356,6 +389,11 @@ SELECT g.trial, g.strategy, g.num_players, total_matches, ag AS avg_mmr_discrepa
        CASE WHEN receipts < 2 THEN 0.0e0 WHEN l = f THEN NULL ELSE total_matches / (l - f) END AS match_throughput_per_sec
 FROM g JOIN c USING (trial, strategy, num_players) LEFT JOIN w USING (trial, strategy, num_players)"""
 
+RUN_METRIC_SERIES = f"""WITH r AS ({RUN_EVALUATION_REPORT.replace("WITH ", "WITH ", 1)})
+SELECT trial, strategy, metric, num_players, value FROM r
+UNPIVOT INCLUDE NULLS (value FOR metric IN (avg_latency_per_player, match_throughput_per_sec, avg_mmr_discrepancy,
+                                            std_mmr_discrepancy, avg_churn_likelihood, std_churn_likelihood))"""
+
 MATCH_LOG_ENRICHMENT = f"""WITH {MATCHES_CTE}, {_HIST}, {_REFRESHED}
 SELECT trial, strategy, num_players, match_id, id1, mmr1, win_count1, loss_count1, tie_count1, last_game_result1,
        streak1, id2, mmr2, win_count2, loss_count2, tie_count2, last_game_result2, streak2
@@ -430,4 +468,8 @@ BY_QUERY = {
     "receipt_timeline": RECEIPT_TIMELINE,
     "run_completeness": RUN_COMPLETENESS,
     "run_log_rewrite": RUN_LOG_REWRITE,
+    "region_keyed_engagement_matches": REGION_KEYED_ENGAGEMENT_MATCHES,
+    "scoring_variant_disagreement": SCORING_VARIANT_DISAGREEMENT,
+    "bucket_engagement_quality": BUCKET_ENGAGEMENT_QUALITY,
+    "run_metric_series": RUN_METRIC_SERIES,
 }

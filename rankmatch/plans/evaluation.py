@@ -49,7 +49,9 @@ def wait_times(matches: DataFrame, sends: DataFrame) -> DataFrame:
                                 F.struct(F.lit(2).alias("side"), F.col("id2").alias("player_id"), F.col("mmr2").alias("mmr")))
                             ).alias("s")).select(*RUN, "match_id", "received_timestamp", "s.*")
     sent = latest_sends(sends).select(*RUN, F.col("player_id").alias("_pid"), "sent_ts")
-    joined = sides.join(sent, [*RUN], "inner").filter(F.col("player_id").cast("string") == F.col("_pid"))
+    # an equi-join on run and id text: each side meets only its own send entry
+    keyed = sides.withColumn("_pid", F.col("player_id").cast("string"))
+    joined = keyed.join(sent, [*RUN, "_pid"], "inner")
     return (joined.filter(F.col("sent_ts").isNotNull() & (F.col("sent_ts") != 0))
             .withColumn("wait_seconds", F.col("received_timestamp") - F.col("sent_ts"))
             .filter(F.col("wait_seconds") >= 0)

@@ -31,3 +31,9 @@ def test_history_scan_is_pruned(spark, data):
     assert "player_history" not in plan
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line]
     assert scan and all("send_seq" not in line for line in scan)
+
+
+def test_wait_join_is_keyed_by_player(spark, data):
+    plan = physical_plan(evaluation.player_wait_times(spark, data))
+    joins = [line for line in plan.split("\n") if "Join" in line and "Inner" in line]
+    assert joins and all("_pid" in line for line in joins)

@@ -42,6 +42,32 @@ def pair_groups(df: DataFrame, group_cols: list[str], order_col: str, fields: li
                     *[F.col(f"_b.{f}").alias(f"{f}2") for f in fields])
 
 
+def consecutive_pairs(df: DataFrame, keys: list[str], fields: list[str], offsets: DataFrame,
+                      seq: str = "seq", chunk: int = SEQ_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """Pair positions 1-2, 3-4, ... by ``seq`` within ``keys`` without regrouping rows.
+
+    In the (keys, chunk) window that ranks the rows, a row at an odd position
+    takes the next row of its chunk (``lead``) as partner. Only a pair split
+    across two chunks is regrouped, so at most two rows per chunk move in an
+    extra shuffle. ``offsets`` comes from ``chunk_offsets`` with totals.
+
+    Returns (pairs with ``fields`` suffixed 1 and 2, singles: the rows left
+    without a partner, i.e. a group's odd last row).
+    """
+    nxt = {"_next": lambda w: F.lead(F.struct(*fields)).over(w)}
+    ranked = arrival_positions(df, keys, seq, chunk, offsets=offsets, extra=nxt)
+    odd = F.pmod(F.col("pos"), F.lit(2)) == 1
+    inner = (ranked.filter(odd & F.col("_next").isNotNull())
+             .select(*keys, *[F.col(f).alias(f"{f}1") for f in fields],
+                     *[F.col(f"_next.{f}").alias(f"{f}2") for f in fields]))
+    edge = (odd & F.col("_next").isNull()) | (~odd & (F.col("_local") == 1))
+    cut = ranked.filter(edge).withColumn("_pair", F.floor((F.col("pos") - 1) / 2))
+    across = pair_groups(cut, [*keys, "_pair"], "pos", fields).drop("_pair")
+    singles = (ranked.filter(odd & F.col("_next").isNull() & (F.col("pos") == F.col("group_rows")))
+               .select(*keys, *fields))
+    return inner.unionByName(across), singles
+
+
 def order_by_rating(pairs: DataFrame, fields: list[str]) -> DataFrame:
     """Swap sides so that player 1 has the lower rating, the earlier arrival on a tie."""
     swap = (F.col("mmr1") > F.col("mmr2")) | ((F.col("mmr1") == F.col("mmr2")) & (F.col("seq1") > F.col("seq2")))

@@ -33,19 +33,39 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str
     return left.join(r, cond, how).drop(*[f"__r_{c}" for c in cols])
 
 
-def arrival_positions(df: DataFrame, keys: list[str], seq: str = "seq",
-                      chunk: int = SEQ_CHUNK, with_totals: bool = False) -> DataFrame:
-    """Add ``pos``: 1-based rank by ``seq`` within ``keys`` (and ``group_rows`` if asked)."""
-    d = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
-    counts = d.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+def chunk_offsets(df: DataFrame, keys: list[str], seq: str = "seq", chunk: int = SEQ_CHUNK,
+                  with_totals: bool = False) -> DataFrame:
+    """Small table per (keys, ``_chunk``): rows in earlier chunks of the group
+    (``_before``) and, if asked, the group's row count (``group_rows``)."""
+    counts = (df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
+              .groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n")))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if with_totals:
         offsets = offsets.withColumn("group_rows", F.sum("_n").over(Window.partitionBy(*keys)))
-    offsets = offsets.drop("_n")
+    return offsets.drop("_n")
+
+
+def arrival_positions(df: DataFrame, keys: list[str], seq: str = "seq",
+                      chunk: int = SEQ_CHUNK, with_totals: bool = False,
+                      offsets: DataFrame | None = None, extra: dict | None = None) -> DataFrame:
+    """Add ``pos``: 1-based rank by ``seq`` within ``keys`` (and ``group_rows`` if asked).
+
+    ``offsets`` may come from ``chunk_offsets`` over another table with the same
+    keys and seq values (for instance the same requests before a join), so the
+    counting pass does not re-run the join. ``extra`` adds more window columns
+    over the same (keys, chunk) partitions ordered by seq, e.g. a ``lead``.
+    """
+    d = df.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
+    if offsets is None:
+        offsets = chunk_offsets(df, keys, seq, chunk, with_totals)
     local = Window.partitionBy(*keys, "_chunk").orderBy(seq)
-    out = join_null_safe(d.withColumn("_local", F.row_number().over(local)), offsets, [*keys, "_chunk"])
-    return out.withColumn("pos", F.col("_before") + F.col("_local")).drop("_chunk", "_before", "_local")
+    windowed = d.withColumn("_local", F.row_number().over(local))
+    for name, fn in (extra or {}).items():
+        windowed = windowed.withColumn(name, fn(local))
+    out = join_null_safe(windowed, offsets, [*keys, "_chunk"])
+    out = out.withColumn("pos", F.col("_before") + F.col("_local")).drop("_chunk", "_before")
+    return out if extra else out.drop("_local")
 
 
 def level_positions(df: DataFrame, keys: list[str], level: str, seq: str = "seq",

@@ -17,8 +17,8 @@ from ..functions.ids import match_id
 from ..functions.scoring import EVALUATOR, MATCHER, add_outcome_odds, add_pair_churn, side
 from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history, hot_ids
 from ..operators.greedy import MAX, MIN, greedy_matching, greedy_matchings
-from ..operators.pools import arrival_pools, pair_groups, pool_edges
-from ..operators.positions import arrival_positions
+from ..operators.pools import arrival_pools, consecutive_pairs, pool_edges
+from ..operators.positions import arrival_positions, chunk_offsets
 from ..operators.records import as_records
 from ..session import materialize, run_dir
 from . import inputs
@@ -49,15 +49,17 @@ def arrival_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS
     """Per group, requests in ``seq`` order paired first with second, third with
     fourth...; player 1 is the earlier. A group's odd last request is not paired.
 
-    Requests are materialised once (positions read them twice; pass
-    ``materialized=True`` when they already are), ranked, then enriched with
-    history, then paired.
+    Requests are materialised once (pass ``materialized=True`` when they already
+    are); chunk counts come from them, history is attached (hot players salted),
+    and pairs form inside the ranking window, so only pairs split across chunks
+    are regrouped.
     """
     d = decoded if materialized else materialize(decoded)
-    ranked = arrival_positions(d, keys).withColumn("_pair", F.floor((F.col("pos") - 1) / 2))
-    enriched = enrich_ranked(ranked, d, history)
+    offsets = chunk_offsets(d, keys, with_totals=True)
+    enriched = attach_history(d, history, hot=hot_ids(d, "id"))
     fields = [f for f in POOL_FIELDS if f in enriched.columns]
-    return pair_groups(enriched, [*keys, "_pair"], "pos", fields).drop("_pair")
+    pairs, _ = consecutive_pairs(enriched, keys, fields, offsets)
+    return pairs
 
 
 def scored_arrival_pairs(decoded: DataFrame, history: DataFrame, keys: list[str] = KEYS,

@@ -145,3 +145,18 @@ def test_salted_history_join_equals_plain_join(spark):
     plain = sorted(tuple(r) for r in attach_history(requests, history).collect())
     salted = sorted(tuple(r) for r in attach_history(requests, history, hot=hot, salts=8).collect())
     assert plain == salted and len(salted) == 400
+
+
+def test_consecutive_pairs_across_chunks(spark):
+    from rankmatch.operators.pools import consecutive_pairs
+    from rankmatch.operators.positions import chunk_offsets
+    # Made-up arrivals spread over many tiny chunks, with empty chunks between.
+    seqs = [1, 2, 3, 7, 8, 20, 21, 22, 40, 41, 55]
+    rows = [(0, s, s * 10) for s in seqs] + [(1, s, s) for s in (4, 9, 30)]
+    df = spark.createDataFrame(rows, "bucket int, seq bigint, mmr int")
+    pairs, singles = consecutive_pairs(df, ["bucket"], ["seq", "mmr"],
+                                       chunk_offsets(df, ["bucket"], chunk=4, with_totals=True), chunk=4)
+    got = sorted((r["bucket"], r["seq1"], r["seq2"]) for r in pairs.collect())
+    want = sorted([(0, 1, 2), (0, 3, 7), (0, 8, 20), (0, 21, 22), (0, 40, 41), (1, 4, 9)])
+    assert got == want
+    assert sorted((r["bucket"], r["seq"]) for r in singles.collect()) == [(0, 55), (1, 30)]

@@ -41,3 +41,18 @@ def conflicts(offered: DataFrame) -> DataFrame:
                  F.count_distinct(F.struct(*HISTORY_VALUES)).alias("versions"),
                  F.min("load_seq").alias("kept_load_seq"))
             .filter(F.col("offered_rows") >= 2))
+
+
+def read_history(spark, path: str | None = None, fmt: str = "parquet",
+                 options: dict[str, str] | None = None) -> DataFrame:
+    """The history table from parquet (``path``) or JDBC (``fmt="jdbc"`` with url,
+    dbtable and, for a parallel read, partitionColumn=player_id, lowerBound,
+    upperBound, numPartitions in ``options``)."""
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return reader.load() if fmt == "jdbc" else reader.load(path)
+
+
+def insert_new_players(existing: DataFrame, offered: DataFrame) -> DataFrame:
+    """Rows to append so that the table gains only players it lacks: the first
+    offered row per new player (an insert that skips conflicting keys)."""
+    return first_offered(offered).join(existing.select("player_id"), "player_id", "left_anti")

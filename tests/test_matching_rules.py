@@ -160,3 +160,25 @@ def test_consecutive_pairs_across_chunks(spark):
     want = sorted([(0, 1, 2), (0, 3, 7), (0, 8, 20), (0, 21, 22), (0, 40, 41), (1, 4, 9)])
     assert got == want
     assert sorted((r["bucket"], r["seq"]) for r in singles.collect()) == [(0, 55), (1, 30)]
+
+
+def test_threshold_pairs_across_windows(spark):
+    from rankmatch.operators.skill import threshold_pairs
+    # Made-up snapshot: repeated ratings spread over tiny seq chunks, and a gap above the limit.
+    rows = [(0, s, m) for s, m in [(1, 1000), (2, 1000), (5, 1000), (9, 1040), (3, 1040), (12, 1300),
+                                   (13, 1350), (30, 1350), (31, 1351), (4, 1000)]]
+    df = spark.createDataFrame(rows, "bucket int, seq bigint, mmr int")
+    got = sorted((r["seq1"], r["seq2"]) for r in threshold_pairs(df, ["bucket"], 100, chunk=2).collect())
+
+    def brute(rows):
+        order = sorted(rows, key=lambda r: (r[2], r[1]))
+        out, i = [], 0
+        while i + 1 < len(order):
+            if order[i + 1][2] - order[i][2] <= 100:
+                out.append((order[i][1], order[i + 1][1]))
+                i += 2
+            else:
+                i += 1
+        return sorted(out)
+
+    assert got == brute(rows)

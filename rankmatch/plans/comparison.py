@@ -14,6 +14,7 @@ from ..functions.scoring import EVALUATOR, add_pair_churn, side
 from ..operators.enrich import attach_history
 from ..operators.pools import arrival_pools
 from ..operators.records import as_records, encode_records
+from ..session import ship_package
 from . import inputs
 from .engagement import engagement_pairs, unmatched_engagement
 from .skill import skill_outcome
@@ -175,6 +176,7 @@ def closest_rating_pairs(pool: pd.DataFrame) -> pd.DataFrame:
 def apply_strategy(pooled: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
                    keys: list[str], pool: str = "pool_id", schema: str = PAIR_SCHEMA) -> DataFrame:
     """Run a user pairing function on every pool (bounded groups) and collect its pairs."""
+    ship_package(pooled.sparkSession)
     cols = [c for c in ["bucket", pool, "seq", "id", "mmr", "region"] if c in pooled.columns]
     return pooled.select(*dict.fromkeys([*keys, *cols])).groupBy(*keys, pool).applyInPandas(fn, schema)
 

@@ -6,4 +6,4 @@ gap, churn, waiting time and throughput. Every job is a DataFrame -> DataFrame
 function; continuous variants use Structured Streaming with the same expressions.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -64,9 +64,12 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     The same job over the same inputs always gets the same folder, so a rerun
     resumes from its checkpoint instead of starting over.
     """
+    from . import __version__
     digest = hashlib.sha1("|".join(os.path.abspath(i) if "://" not in i else i
                                    for i in inputs).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/rankmatch/{job}-{digest}"
+    # The package version is part of the folder: a release that changes a job's
+    # sinks or state starts from its own checkpoint instead of an older layout.
+    return f"{shared_dir(spark)}/rankmatch-{__version__}/{job}-{digest}"
 
 
 def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:

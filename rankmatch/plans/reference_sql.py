@@ -272,7 +272,7 @@ SELECT post_id,
        json_type(j) IS DISTINCT FROM 'OBJECT' AS malformed, posted_at
 FROM t"""
 
-REQUEST_VALIDATION = """WITH t AS (SELECT post_id, CASE WHEN json_valid(body) THEN body END AS j FROM gateway_posts),
+GATEWAY_CTES = """t AS (SELECT post_id, CASE WHEN json_valid(body) THEN body END AS j FROM gateway_posts),
 k AS (SELECT post_id, j, json_type(j) AS jt, json_type(j, '$.id') AS it, json_type(j, '$.mmr') AS mt,
              json_type(j, '$.region') AS rt, json_extract_string(j, '$.mmr') AS ms FROM t),
 v AS (SELECT *, CASE WHEN mt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(ms AS DOUBLE)
@@ -283,7 +283,9 @@ r AS (SELECT *, CASE WHEN jt IS DISTINCT FROM 'OBJECT' THEN 'not_object'
                      WHEN it IS NULL OR mt IS NULL OR rt IS NULL THEN 'missing'
                      WHEN it <> 'VARCHAR' THEN 'bad_id'
                      WHEN m IS NULL THEN 'bad_mmr'
-                     WHEN rt <> 'VARCHAR' THEN 'bad_region' END AS reason FROM v)
+                     WHEN rt <> 'VARCHAR' THEN 'bad_region' END AS reason FROM v)"""
+
+REQUEST_VALIDATION = f"""WITH {GATEWAY_CTES}
 SELECT post_id, reason IS NULL AS accepted, reason,
        CASE WHEN reason IS NULL THEN json_extract_string(j, '$.id') END AS id,
        CASE WHEN reason IS NULL THEN m END AS mmr,
@@ -394,6 +396,15 @@ SELECT trial, strategy, metric, num_players, value FROM r
 UNPIVOT INCLUDE NULLS (value FOR metric IN (avg_latency_per_player, match_throughput_per_sec, avg_mmr_discrepancy,
                                             std_mmr_discrepancy, avg_churn_likelihood, std_churn_likelihood))"""
 
+REJECTION_SUMMARY = f"""WITH {DECODE_CTES}, {GATEWAY_CTES},
+g AS (SELECT 'gateway' AS source, reason, count(*) AS rejected FROM r
+      WHERE reason IS NOT NULL
+        AND NOT (coalesce(mt = 'BOOLEAN', false)
+                 OR coalesce(mt = 'VARCHAR' AND ms <> trim(ms) AND regexp_full_match(trim(ms), '[+-]?[0-9.eE+-]+'), false))
+      GROUP BY reason),
+q AS (SELECT 'queue' AS source, reason, count(*) AS rejected FROM positions WHERE reason IS NOT NULL GROUP BY reason)
+SELECT * FROM g UNION ALL SELECT * FROM q"""
+
 MATCH_LOG_ENRICHMENT = f"""WITH {MATCHES_CTE}, {_HIST}, {_REFRESHED}
 SELECT trial, strategy, num_players, match_id, id1, mmr1, win_count1, loss_count1, tie_count1, last_game_result1,
        streak1, id2, mmr2, win_count2, loss_count2, tie_count2, last_game_result2, streak2
@@ -472,4 +483,5 @@ BY_QUERY = {
     "scoring_variant_disagreement": SCORING_VARIANT_DISAGREEMENT,
     "bucket_engagement_quality": BUCKET_ENGAGEMENT_QUALITY,
     "run_metric_series": RUN_METRIC_SERIES,
+    "rejection_summary": REJECTION_SUMMARY,
 }

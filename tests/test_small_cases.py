@@ -108,3 +108,20 @@ def test_gateway_validation_and_routing(spark):
     scan = {r["post_id"]: r for r in scan_posts(posts).collect()}
     assert scan[2]["mmr"] is None and scan[2]["id"] == " x" and not scan[2]["malformed"]
     assert scan[7]["malformed"] and scan[7]["id"] is None
+
+
+def test_gateway_intake_matches_validation(spark, sf_dir):
+    import json
+    import tempfile
+
+    from rankmatch.plans import intake
+
+    cuts = DEFAULT_BANDS.cuts()
+    acks = {r["post_id"]: r for r in intake.gateway_intake(spark, sf_dir, tempfile.mkdtemp(prefix="run-")).collect()}
+    valid = {r["post_id"]: r for r in intake.request_validation(spark, sf_dir).collect() if r["accepted"]}
+    assert set(acks) == set(valid)
+    for pid, v in valid.items():
+        a = acks[pid]
+        assert a["status"] == "queued"
+        assert json.loads(a["value"]) == {"id": v["id"], "mmr": v["mmr"], "region": v["region"]}
+        assert a["msg_partition"] == sum(1 for c in cuts if v["mmr"] >= c)

@@ -125,3 +125,21 @@ def test_gateway_intake_matches_validation(spark, sf_dir):
         assert a["status"] == "queued"
         assert json.loads(a["value"]) == {"id": v["id"], "mmr": v["mmr"], "region": v["region"]}
         assert a["msg_partition"] == sum(1 for c in cuts if v["mmr"] >= c)
+
+
+def test_match_messages_round_trip(spark, odd_dir):
+    import json
+
+    from rankmatch.plans import comparison
+
+    records = {r["match_id"]: r for r in comparison.match_records(spark, odd_dir).collect()}
+    msgs = comparison.match_json_encoding(spark, odd_dir).collect()
+    assert len(msgs) == len(records)
+    for m in msgs:
+        body = json.loads(m["value"])
+        rec = records[m["match_id"]]
+        assert body["matchId"] == m["match_id"]
+        for side in ("player1", "player2"):
+            assert set(body[side]) == {"id", "mmr", "region", "churnLikelihood", "winCount", "lossCount",
+                                       "tieCount", "lastGameResult", "streak"}
+            assert body[side] == rec[side].asDict()

@@ -182,3 +182,34 @@ def test_threshold_pairs_across_windows(spark):
         return sorted(out)
 
     assert got == brute(rows)
+
+
+def test_self_matches_and_pool_waits(spark, odd_dir):
+    decoded, history = inputs.decoded(spark, odd_dir), inputs.history(spark, odd_dir)
+    m = comparison.strategy_matches(decoded, history).collect()
+    groups = defaultdict(list)
+    for r in m:
+        groups[(r["strategy"], r["bucket"])].append(r)
+    want = {}
+    for k, rows in groups.items():
+        selfs = [r["id1"] for r in rows if r["id1"] == r["id2"]]
+        if selfs:
+            c = defaultdict(int)
+            for i in selfs:
+                c[i] += 1
+            top = min(c, key=lambda i: (-c[i], i))
+            want[k] = (len(selfs), len(rows), top)
+    got = {(r["strategy"], r["bucket"]): (r["self_matches"], r["matches"], r["top_player"])
+           for r in comparison.self_matches(spark, odd_dir).collect()}
+    assert got == want
+    waits = {}
+    for k, rows in groups.items():
+        ws = []
+        for r in rows:
+            done = r["enqueued_at2"] if r["seq2"] > r["seq1"] else r["enqueued_at1"]
+            ws += [(done - r["enqueued_at1"]).total_seconds(), (done - r["enqueued_at2"]).total_seconds()]
+        waits[k] = (len(ws), sum(ws) / len(ws), max(ws))
+    for r in comparison.pool_wait_by_bucket(spark, odd_dir).collect():
+        n, avg, mx = waits[(r["strategy"], r["bucket"])]
+        assert r["matched_players"] == n
+        assert abs(r["avg_wait_seconds"] - avg) < 1e-6 and abs(r["max_wait_seconds"] - mx) < 1e-6

@@ -213,3 +213,16 @@ def test_self_matches_and_pool_waits(spark, odd_dir):
         n, avg, mx = waits[(r["strategy"], r["bucket"])]
         assert r["matched_players"] == n
         assert abs(r["avg_wait_seconds"] - avg) < 1e-6 and abs(r["max_wait_seconds"] - mx) < 1e-6
+
+
+def test_skill_threshold_sweep_figures(spark, sf_dir):
+    rows = [(r["bucket"], r["seq"], r["mmr"]) for r in inputs.decoded(spark, sf_dir).select("bucket", "seq", "mmr").collect()]
+    mmr = {s: m for _, s, m in rows}
+    got = {r["limit_points"]: r for r in skill.skill_threshold_sweep(spark, sf_dir).collect()}
+    for limit in (50, 100, 200):
+        pairs, left = brute_skill(rows, limit)
+        gaps = [abs(mmr[a] - mmr[b]) for _, a, b in pairs]
+        r = got[limit]
+        assert (r["matches"], r["waiting_players"], r["max_gap"]) == (len(pairs), len(left), max(gaps))
+        assert abs(r["mean_gap"] - sum(gaps) / len(gaps)) < 1e-9
+        assert r["max_gap"] <= limit

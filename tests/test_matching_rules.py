@@ -226,3 +226,24 @@ def test_skill_threshold_sweep_figures(spark, sf_dir):
         assert (r["matches"], r["waiting_players"], r["max_gap"]) == (len(pairs), len(left), max(gaps))
         assert abs(r["mean_gap"] - sum(gaps) / len(gaps)) < 1e-9
         assert r["max_gap"] <= limit
+
+
+def test_pool_size_sweep_figures(spark, sf_dir):
+    decoded, history = inputs.decoded(spark, sf_dir), inputs.history(spark, sf_dir)
+    n = decoded.count()
+    got = {(r["pool_size"], r["objective"]): r for r in engagement.pool_size_sweep(spark, sf_dir, sizes=(4, 8)).collect()}
+    band_sizes = [r["count"] for r in decoded.groupBy("bucket").count().collect()]
+    for p in (4, 8):
+        edges = engagement.candidate_edges(decoded, history, p).select(
+            "bucket", "pool_id", "seq1", "seq2", "weight", "mmr1", "mmr2").collect()
+        gap = {(e["seq1"], e["seq2"]): abs(e["mmr1"] - e["mmr2"]) for e in edges}
+        weight = {(e["seq1"], e["seq2"]): e["weight"] for e in edges}
+        waiting = sum(c % p for c in band_sizes)
+        for objective in ("max", "min"):
+            kept = brute_greedy(edges, objective, 1e-9)
+            r = got[(p, objective)]
+            assert r["matches"] == len(kept)
+            assert r["waiting_players"] == waiting
+            assert r["dropped_players"] == n - waiting - 2 * len(kept)
+            assert abs(r["mean_gap"] - sum(gap[k] for k in kept) / len(kept)) < 1e-9
+            assert abs(r["mean_weight"] - sum(weight[k] for k in kept) / len(kept)) < 1e-9

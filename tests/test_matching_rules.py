@@ -247,3 +247,9 @@ def test_pool_size_sweep_figures(spark, sf_dir):
             assert r["dropped_players"] == n - waiting - 2 * len(kept)
             assert abs(r["mean_gap"] - sum(gap[k] for k in kept) / len(kept)) < 1e-9
             assert abs(r["mean_weight"] - sum(weight[k] for k in kept) / len(kept)) < 1e-9
+
+
+def test_custom_strategy_equals_sorted_buffers(spark, odd_dir):
+    custom = {(r["seq1"], r["seq2"]) for r in comparison.custom_strategy_apply(spark, odd_dir).collect()}
+    native = {(r["seq1"], r["seq2"]) for r in skill.sorted_neighbor_pairs(spark, odd_dir).collect()}
+    assert custom == native

@@ -95,13 +95,14 @@ def file_keys(fingerprint: np.ndarray, unit: np.ndarray, table: np.ndarray) -> t
 
 
 def document_fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp`` (the fingerprint's bits as a signed long) of every row."""
+    """``doc_id, key`` (a hash of the text) and ``fp`` (the fingerprint's bits as a signed long) of every row."""
     def run(batches):
         for part in slices(batches, "text"):
-            yield batch([("doc_id", pa.int64()), ("fp", pa.int64())], doc_id=part.column("doc_id"),
-                        fp=fingerprints(part.column("text").to_pylist(), size).view(np.int64))
+            yield batch([("doc_id", pa.int64()), ("key", pa.int64()), ("fp", pa.int64())], doc_id=part.column("doc_id"),
+                        key=part.column("key"), fp=fingerprints(part.column("text").to_pylist(), size).view(np.int64))
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, "doc_id long, fp long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("key"))
+    return map_arrow(rows, run, "doc_id long, key long, fp long")
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
@@ -121,6 +122,19 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return left.join(right, "key").where(close).select("a", "b").distinct()
 
 
+def classes(rows: DataFrame) -> DataFrame:
+    """``fp, first`` for each fingerprint of ``rows``: the first document of its class, by doc_id and key.
+
+    Rows with a null doc_id come last.
+    """
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    nodes = written(rows.groupBy("fp").agg(F.min(document).alias("first")))
+    roots = connected_components(fingerprint_links(nodes))
+    named = nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    least = named.groupBy("root").agg(F.min("first").alias("least"))
+    return named.join(least, "root").select("fp", F.col("least").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """The near-duplicate class of each document.
 
@@ -133,13 +147,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     pairs; an empty table gives an empty result.
     """
     rows = written(document_fingerprints(docs, size))
-    nodes = written(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    roots = connected_components(fingerprint_links(nodes))
-    named = nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    least = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = named.join(least, "root").select("fp", "component_id")
-    return rows.join(classes, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows.join(classes(rows), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
+
+
+def one_per_class(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate class, with all its columns: the smallest doc_id.
+
+    Where rows share a doc_id, a hash of the text decides; of rows equal in both, any one stays.
+    """
+    first = classes(written(document_fingerprints(docs, size))).select("first.doc_id", "first.key").distinct()
+    own = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("hash"))
+    kept = own.join(first, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("key")), "left_semi")
+    return kept.dropDuplicates(["id", "hash"]).select("doc.*")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,3 +77,15 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1200)] + [(5, 5), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {**{i: 0 for i in range(301)}, **{i: 1000 for i in range(1000, 1200)}}
+
+
+def test_one_row_stays_per_class(spark):
+    near = " ".join(f"word{i}" for i in range(200))
+    docs = documents(spark, [near, near + " end", "quite another text", None, ""], key="'x'", least="1", doc="2")
+    docs = docs.union(docs.where("doc_id = 0"))
+    other = documents(spark, ["the same number but other words"], first=2, key="'x'", least="1", doc="2")
+    kept = simhash.one_per_class(docs.unionByName(other))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.where("text is not null").collect()) == [
+        (0, near), (2, "quite another text"), (2, "the same number but other words")]
+    assert kept.count() == 4

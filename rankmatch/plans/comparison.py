@@ -14,7 +14,7 @@ from ..functions.scoring import EVALUATOR, add_pair_churn, side
 from ..operators.enrich import attach_history
 from ..operators.pools import arrival_pools
 from ..operators.records import as_records, encode_records
-from ..session import ship_package
+from ..session import run_dir, ship_package
 from . import inputs
 from .engagement import engagement_pairs, unmatched_engagement
 from .skill import skill_outcome
@@ -100,12 +100,12 @@ def self_matches(spark: SparkSession, base: str) -> DataFrame:
     per_id = (m.withColumn("_self", F.col("id1") == F.col("id2"))
               .groupBy("strategy", "bucket", F.when(F.col("_self"), F.col("id1")).alias("_sid"))
               .agg(F.count(F.lit(1)).alias("n")))
-    top = F.max(F.when(F.col("_sid").isNotNull(), F.struct(F.col("n"), (-F.col("_sid")).alias("neg"))))
+    top = F.max(F.when(F.col("_sid").isNotNull(), F.struct(F.col("n"), (-F.col("_sid").cast("bigint")).alias("neg"))))
     return (per_id.groupBy("strategy", "bucket")
             .agg(F.sum(F.when(F.col("_sid").isNotNull(), F.col("n"))).cast("bigint").alias("self_matches"),
                  F.sum("n").cast("bigint").alias("matches"), top.alias("_t"))
             .filter(F.col("self_matches") > 0)
-            .select("strategy", "bucket", "self_matches", "matches", (-F.col("_t.neg")).alias("top_player")))
+            .select("strategy", "bucket", "self_matches", "matches", (-F.col("_t.neg")).cast("int").alias("top_player")))
 
 
 def bucket_engagement_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -152,10 +152,10 @@ def match_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def match_json_encoding(spark: SparkSession, base: str, sink: str | None = None) -> DataFrame:
-    """Match records encoded as messages for the match topic; appended to ``sink`` when given."""
+    """Match records encoded as messages for the match topic, and appended to the match
+    sink: the folder ``sink``, by default a new one under the shared folder."""
     out = encode_records(match_records(spark, base))
-    if sink:
-        out.select("value").write.mode("append").text(sink)
+    out.select("value").write.mode("append").text(sink or f"{run_dir(spark, 'match_sink', base)}/messages")
     return out
 
 

@@ -11,8 +11,7 @@ from ..sources.tables import read_table
 
 
 def queue(spark: SparkSession, base: str) -> DataFrame:
-    """Raw queue rows; parsing is the costly step, so small inputs are spread over all cores."""
-    return read_table(spark, base, "queue_messages", spark.sparkContext.defaultParallelism)
+    return read_table(spark, base, "queue_messages")
 
 
 def decoded(spark: SparkSession, base: str) -> DataFrame:

@@ -18,8 +18,14 @@ from . import inputs
 # ---- queue -----------------------------------------------------------------------------
 
 
-def player_decode(spark: SparkSession, base: str) -> DataFrame:
-    """Typed join requests, one per queue position that decodes."""
+def player_decode(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Typed join requests, one per queue position that decodes.
+
+    Messages that don't are written to ``out_root``/rejects with reason, payload
+    and position (by default in a new folder under the shared folder).
+    """
+    root = out_root or run_dir(spark, "player_decode", base)
+    inputs.rejects(spark, base).write.parquet(f"{root}/rejects")
     return inputs.decoded(spark, base).select(*DECODED_COLUMNS)
 
 
@@ -100,11 +106,11 @@ def bucket_demand(spark: SparkSession, base: str) -> DataFrame:
     whole in one task; the heaviest is a ``max`` over (count, -id).
     """
     per_player = inputs.decoded(spark, base).groupBy("bucket", "region", "id").agg(F.count(F.lit(1)).alias("n"))
-    top = F.max(F.struct(F.col("n"), (-F.col("id")).alias("neg_id")))
+    top = F.max(F.struct(F.col("n"), (-F.col("id").cast("bigint")).alias("neg_id")))
     return (per_player.groupBy("bucket", "region")
             .agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("players"), top.alias("_t"))
             .select("bucket", "region", F.col("requests").cast("bigint").alias("requests"), "players",
-                    (-F.col("_t.neg_id")).alias("top_player"), F.col("_t.n").alias("top_requests")))
+                    (-F.col("_t.neg_id")).cast("int").alias("top_player"), F.col("_t.n").alias("top_requests")))
 
 
 # ---- gateway ---------------------------------------------------------------------------
@@ -114,9 +120,15 @@ def gateway_post_scan(spark: SparkSession, base: str) -> DataFrame:
     return scan_posts(read_table(spark, base, "gateway_posts"))
 
 
-def request_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Posted bodies split into accepted and rejected (with the first failing reason)."""
-    v = validate_posts(read_table(spark, base, "gateway_posts"))
+def request_validation(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Posted bodies split into accepted and rejected (with the first failing reason).
+
+    Rejected posts are written to ``out_root``/rejects with reason and original
+    body (by default in a new folder under the shared folder).
+    """
+    posts = read_table(spark, base, "gateway_posts")
+    gateway_rejects(posts).write.parquet(f"{out_root or run_dir(spark, 'request_validation', base)}/rejects")
+    v = validate_posts(posts)
     return v.select("post_id", "accepted", "reason", "id", "mmr", "region")
 
 
@@ -136,12 +148,11 @@ def gateway_intake(spark: SparkSession, base: str, out_root: str | None = None,
     """
     posts = read_table(spark, base, "gateway_posts")
     validated = validate_posts(posts)
-    routed = route_accepted(validated)
+    routed = route_accepted(validated).withColumn("msg_partition", F.pmod("msg_partition", F.lit(partitions)))
     root = out_root or run_dir(spark, "gateway_intake", base)
-    (routed.select("post_id", F.pmod("msg_partition", F.lit(partitions)).alias("msg_partition"), "value")
+    (routed.select("post_id", "msg_partition", "value")
      .write.mode("append").partitionBy("msg_partition").parquet(f"{root}/queue"))
-    (validated.filter(~F.col("accepted")).select("post_id", "reason", "body", "posted_at")
-     .write.mode("append").parquet(f"{root}/rejects"))
+    gateway_rejects(posts).write.mode("append").parquet(f"{root}/rejects")
     return routed
 
 
@@ -194,9 +205,3 @@ def player_churn_likelihood(spark: SparkSession, base: str) -> DataFrame:
                     F.when(known, won).alias("games_won"), F.when(known, lost).alias("games_lost"),
                     F.when(known, last_win).alias("last_game_win"),
                     F.when(known, churn_likelihood(won, lost, last_win)).alias("churn_likelihood"))
-
-
-def decode_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Undecodable queue messages with position, reason and payload."""
-    return inputs.rejects(spark, base)
-

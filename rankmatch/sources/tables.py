@@ -27,15 +27,12 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, min_partitions: int | None = None) -> DataFrame:
-    """Read one table with its declared schema (no inference).
-
-    ``min_partitions``: when the scan yields fewer splits than this (a small,
-    unsplittable file), spread its rows round-robin so that costly per-row work
-    such as JSON parsing uses every core. Large inputs already have many splits
-    and are left alone, so no shuffle is added at scale.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df
+def stream_path(base: str, name: str) -> str:
+    """A table's path for a file stream. Streams refuse the plain path of a single
+    file; as a pattern it stands for a file and for a folder of part files alike."""
+    return f"{table_path(base, name)[:-1]}[t]"
+
+
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one table with its declared schema (no inference)."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))

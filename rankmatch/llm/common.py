@@ -15,7 +15,9 @@ from ..session import shared_dir, ship_package
 # Bytes of text handled at once inside a task. Arrays derived from a slice are
 # many times larger than its text, so this bounds a Python worker's memory; a
 # single longer text forms a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# What is no part of a word when it stands at either end.
+MARKS = " .,;:!?\"'()[]{}<>|*#$%&-_=/\\…«»“”„’"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -68,6 +70,11 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), counts
 
 
+def plain(words_: pa.Array) -> pa.Array:
+    """Words in lower case without marks around them."""
+    return pc.utf8_trim(pc.utf8_lower(words_), MARKS)
+
+
 def batch(schema: list[tuple[str, pa.DataType]], **columns) -> pa.RecordBatch:
     """A record batch of the given column types from arrays, NumPy arrays or lists."""
     return pa.RecordBatch.from_arrays(

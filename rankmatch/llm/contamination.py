@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .common import batch, map_arrow, read, slices, words
+from .common import batch, map_arrow, plain, read, slices, words
 
 # Words in a block; a stretch is two neighbouring blocks.
 BLOCK = 16
@@ -30,16 +30,10 @@ SPARE = 64
 CLOSE = 0.4
 COVERED = 0.7
 ANSWERED = 0.5
-MARKS = " .,;:!?\"'()[]{}<>|*#$%&-_=/\\…«»“”„’"
 
 LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64()), ("first_word", pa.int64())]))
 
 
-def plain(words_: pa.Array) -> pa.Array:
-    """Words in lower case without marks around them."""
-    return pc.utf8_trim(pc.utf8_lower(words_), MARKS)
-
-
 def common_length(masks: dict[int, int], size: int, text: list[int]) -> int:
     """Length of the longest common subsequence of an item of ``size`` words and ``text``; bit by bit at once."""
     row = full = (1 << size) - 1
@@ -212,7 +206,7 @@ def leaks(text: Column, items: Items, space: np.ndarray) -> Column:
             out += found
         return pa.array(out, LEAKS)
 
-    return find(text.cast("string"))
+    return find.asNondeterministic()(text.cast("string"))  # searched once, whatever refers to it
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

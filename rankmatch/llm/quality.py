@@ -9,47 +9,45 @@ prior with which a document's own evidence is combined.
 
 from __future__ import annotations
 
-import re
-import zlib
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from ..session import ship_package
-from .common import batch, map_arrow, read, slices, written
+from .common import batch, map_arrow, plain, read, slices, words, written
 
 # Labelled documents the classifier is fitted on at most, chosen by a hash of doc_id.
-LABELLED = 30_000
+LABELLED = 20_000
 # Telling words kept, and the labelled documents that must hold a word.
 LEXICON = 2_000
 LEAST_DOCUMENTS = 4
 BINS = 12
-WORD = re.compile(r"[^\W\d_]+")
 
 
-def style(text: str, weights: dict[str, float]) -> list[float]:
-    """Numbers that tell prose from noise, and the weight of the telling words."""
-    tokens, n = text.split(), max(1, len(text))
-    found = set(WORD.findall(text.lower()))
-    telling = [w for word in found if (w := weights.get(word)) is not None]
-    letters = sum(map(len, WORD.findall(text)))
-    capitals = sum(map(str.isupper, tokens))
-    return [
-        letters / n, capitals / max(1, len(tokens)), len(set(tokens)) / max(1, len(tokens)) * np.log1p(len(tokens)),
-        len(set(tokens)) / max(1, len(tokens)), np.log1p(len(tokens)), letters / max(1, len(tokens)),
-        sum(map(text.count, "!|#$%&*{}<>")) / max(1, len(tokens)), len(zlib.compress(text[:1 << 16].encode(), 1)) / n,
-        sum(w for w in telling if w > 0), sum(w for w in telling if w < 0),
-    ]
+def style(texts: pa.Array, lexicon: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """For each text, numbers that tell prose from noise, and the weight of its telling words for and against."""
+    distinct, codes, counts = words(texts)
+    core = plain(distinct)
+    chars, letters = (pc.utf8_length(x).to_numpy(zero_copy_only=False).astype(float) for x in (distinct, core))
+    text = np.repeat(np.arange(len(texts)), counts)
+    total = lambda each: np.bincount(text, each[codes], len(texts))
+    own, word = np.divmod(np.unique(text * max(1, len(distinct)) + codes), max(1, len(distinct)))
+    place = pc.fill_null(pc.index_in(core, lexicon), -1).to_numpy(zero_copy_only=False).astype(np.int64)[word]
+    told, place = np.divmod(np.unique(own[place >= 0] * max(1, len(weights)) + place[place >= 0]), max(1, len(weights)))
+    n, kinds = np.maximum(counts, 1), np.bincount(own, minlength=len(texts))
+    weight = weights[place]
+    return np.stack([
+        total(letters) / np.maximum(total(chars), 1), total(letters) / n, total(chars - letters) / n, np.log1p(counts),
+        total(pc.utf8_is_upper(core).to_numpy(zero_copy_only=False).astype(float)) / n, kinds / n, kinds / n * np.log1p(counts),
+        np.bincount(told, np.maximum(weight, 0), len(texts)), np.bincount(told, np.minimum(weight, 0), len(texts))], 1)
 
 
 class Model:
     """An additive logistic model over binned numbers."""
 
-    def __init__(self, weights: dict[str, float], cuts: np.ndarray, coefficients: np.ndarray, prior: float):
+    def __init__(self, weights: tuple[pa.Array, np.ndarray], cuts: np.ndarray, coefficients: np.ndarray, prior: float):
         self.weights, self.cuts, self.coefficients, self.prior = weights, cuts, coefficients, prior
 
     @staticmethod
@@ -59,7 +57,7 @@ class Model:
         return np.concatenate([np.eye(cuts.shape[1] + 1)[place].reshape(len(numbers), -1), np.ones((len(numbers), 1))], 1)
 
     @classmethod
-    def fit(cls, weights: dict[str, float], numbers: np.ndarray, poor: np.ndarray) -> Model:
+    def fit(cls, weights: tuple[pa.Array, np.ndarray], numbers: np.ndarray, poor: np.ndarray) -> Model:
         """Newton's method with a ridge penalty; without both classes the model is indifferent."""
         width = numbers.shape[1]
         if not 0 < poor.sum() < len(poor):
@@ -74,11 +72,10 @@ class Model:
         b[-1] -= np.log(prior / (1 - prior))  # evidence alone, without the sample's prior
         return cls(weights, cuts, b, prior)
 
-    def evidence(self, text: str | None) -> float:
+    def evidence(self, texts: pa.Array) -> np.ndarray:
         """Log-likelihood ratio of poor over good; 0 for null and blank texts."""
-        if not text or text.isspace():
-            return 0.0
-        return float((self.binned(np.array([style(text, self.weights)]), self.cuts) @ self.coefficients)[0])
+        numbers = style(texts, *self.weights)
+        return np.where(numbers[:, 3] > 0, self.binned(numbers, self.cuts) @ self.coefficients, 0.0)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> DataFrame:
@@ -91,27 +88,29 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = LABELLED)
             .join(F.broadcast(chosen), "doc_id"))
 
 
-def telling_words(labelled: DataFrame, most: int = LEXICON) -> dict[str, float]:
-    """Words that poor and good documents hold at different rates: their smoothed log-odds."""
+def telling_words(labelled: DataFrame, most: int = LEXICON) -> tuple[pa.Array, np.ndarray]:
+    """Words that poor and good documents hold at different rates, and their smoothed log-odds."""
     def run(batches):
-        for part in slices(batches, "text", 16 << 20):
-            counts: dict[str, list[int]] = {}
-            for text, poor in zip(part.column("text").to_pylist(), part.column("poor").to_pylist()):
-                for word in set(WORD.findall(text.lower())):
-                    counts.setdefault(word, [0, 0])[poor] += 1
-            yield batch([("word", pa.string()), ("good", pa.int64()), ("poor", pa.int64())], word=list(counts),
-                        good=[c[0] for c in counts.values()], poor=[c[1] for c in counts.values()])
+        for part in slices(batches, "text"):
+            distinct, codes, counts = words(part.column("text"))
+            core = plain(distinct).dictionary_encode()
+            text = np.repeat(np.arange(len(counts)), counts)
+            word = core.indices.to_numpy(zero_copy_only=False)[codes]
+            text, word = np.divmod(np.unique(text * max(1, len(core.dictionary)) + word), max(1, len(core.dictionary)))
+            poor = part.column("poor").to_numpy(zero_copy_only=False)[text]
+            sums = [np.bincount(word[poor == k], minlength=len(core.dictionary)) for k in (False, True)]
+            yield batch([("word", pa.string()), ("good", pa.int64()), ("poor", pa.int64())], word=core.dictionary, good=sums[0], poor=sums[1])
 
     totals = {r["poor"]: r["count"] for r in labelled.groupBy("poor").count().collect()}
     if len(totals) < 2:
-        return {}
-    sums = (map_arrow(labelled.select("text", "poor"), run, "word string, good long, poor long")
+        return pa.array([], pa.string()), np.empty(0)
+    sums = (map_arrow(labelled.select("text", "poor"), run, "word string, good long, poor long").where("word != ''")
             .groupBy("word").agg(F.sum("good").alias("good"), F.sum("poor").alias("poor")))
     odds = F.log((F.col("poor") + 0.5) / (totals[True] + 1)) - F.log((F.col("good") + 0.5) / (totals[False] + 1))
     strength = F.abs("odds") / F.sqrt(1 / (F.col("poor") + 0.5) + 1 / (F.col("good") + 0.5))
     rows = (sums.where(F.col("good") + F.col("poor") >= LEAST_DOCUMENTS).withColumn("odds", odds)
             .withColumn("strength", strength).where("strength > 3").orderBy(F.desc("strength"), "word").limit(most).collect())
-    return {r["word"]: r["odds"] for r in rows}
+    return pa.array([r["word"] for r in rows], pa.string()), np.array([r["odds"] for r in rows], float)
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Model:
@@ -122,20 +121,21 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Model:
     def run(batches):
         for part in slices(batches, "text"):
             yield batch([("numbers", pa.list_(pa.float64())), ("poor", pa.bool_())],
-                        numbers=[style(t, weights) for t in part.column("text").to_pylist()], poor=part.column("poor"))
+                        numbers=list(style(part.column("text"), *weights)), poor=part.column("poor"))
 
     rows = map_arrow(labelled.where("trim(text) != ''").select("text", "poor"), run, "numbers array<double>, poor boolean").toPandas()
-    numbers = np.stack(rows["numbers"]) if len(rows) else np.empty((0, len(style("", {}))))
+    numbers = np.stack(rows["numbers"]) if len(rows) else style(pa.array([], pa.string()), *weights)
     return Model.fit(weights, numbers, rows["poor"].to_numpy(float))
 
 
 def evidence(text: Column, model: Model) -> Column:
     """The model's evidence for each text."""
-    @pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.evidence(t) for t in texts], dtype=float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+        return pa.array(np.concatenate([[], *(model.evidence(p.column("text")) for p in parts)]), pa.float64())
 
-    return score(text.cast("string"))
+    return score.asNondeterministic()(text.cast("string"))  # scored once, whatever refers to it
 
 
 def shrink(groups: DataFrame, towards: str) -> DataFrame:

@@ -21,10 +21,12 @@ from ..session import ship_package
 from .common import batch, map_arrow, read, written
 
 NEIGHBOURS = 10
-# Vectors the tree is fitted on at most, children of a node, and sample vectors in a leaf.
+# Vectors the tree is fitted on at most, and children of a node.
 SAMPLE = 50_000
 BRANCHES = 8
-LEAF = 64
+# Nodes that hold less than this part of the sample are leaves. So the number of leaves, and with
+# it the rows that one query's search returns, does not grow with the table.
+LEAF_PART = 1 / 128
 # Queries whose true neighbours set the number of leaves, and the part of those to be found.
 CALIBRATION = 200
 RECALL = 0.97
@@ -35,12 +37,12 @@ CHUNK = 20_000
 class Tree:
     """Nodes with their children's centres; a child is another node or, below 0, a leaf."""
 
-    def __init__(self, vectors: np.ndarray, leaf: int = LEAF, seed: int = 5):
+    def __init__(self, vectors: np.ndarray, part: float = LEAF_PART, seed: int = 5):
         self.centres: list[np.ndarray] = []
         self.children: list[list[int]] = []
         self.leaves = 0
         self.random = np.random.default_rng(seed)
-        self.root = self.grow(vectors, leaf)
+        self.root = self.grow(vectors, max(1, int(part * len(vectors))))
 
     def grow(self, vectors: np.ndarray, leaf: int) -> int:
         centres = vectors[:0]

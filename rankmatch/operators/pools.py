@@ -81,13 +81,14 @@ def order_by_rating(pairs: DataFrame, fields: list[str]) -> DataFrame:
 def pool_edges(members: DataFrame, keys: list[str], fields: list[str], pool: str = "pool_id") -> DataFrame:
     """Every unordered pair of distinct members of each pool, earlier arrival first.
 
-    A self equi-join on (keys, pool) with ``seq1 < seq2``; a pool of n members
-    yields n(n-1)/2 edges, so pool size bounds the output per pool.
+    A pool's members (at most the pool size) meet in one array, and each is listed
+    with those after it: n members yield n(n-1)/2 edges. One shuffle by keys and
+    pool, which a later grouping by the same columns reuses.
     """
-    a = members.select(*keys, pool, *[F.col(f).alias(f"{f}1") for f in fields])
-    b = members.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col(pool).alias("_k_pool"),
-                       *[F.col(f).alias(f"{f}2") for f in fields])
-    cond = (a[pool] == b["_k_pool"]) & (a["seq1"] < b["seq2"])
-    for k in keys:
-        cond = cond & a[k].eqNullSafe(b[f"_k_{k}"])
-    return a.join(b, cond, "inner").drop("_k_pool", *[f"_k_{k}" for k in keys])
+    member = F.struct(F.col("seq").alias("at"), F.struct(*fields).alias("own"))
+    pools = members.groupBy(*keys, pool).agg(F.sort_array(F.collect_list(member)).alias("_members"))
+    firsts = pools.select(*keys, pool, "_members", F.posexplode("_members").alias("_place", "_a"))
+    later = F.slice("_members", F.col("_place") + 2, F.size("_members"))
+    return (firsts.select(*keys, pool, "_a", F.explode(later).alias("_b"))
+            .select(*keys, pool, *[F.col(f"_a.own.{f}").alias(f"{f}1") for f in fields],
+                    *[F.col(f"_b.own.{f}").alias(f"{f}2") for f in fields]))

@@ -26,6 +26,8 @@ from . import inputs
 KEYS = ["bucket"]
 MIN_WEIGHT = 1e-9
 POOL_FIELDS = ["seq", "id", "mmr", "region", "enqueued_at", "has_history", *PLAYER_HISTORY_FIELDS]
+# What scoring and matching inside a pool need of each member.
+EDGE_FIELDS = ["seq", "id", "mmr", *PLAYER_HISTORY_FIELDS]
 P1, P2 = side("1"), side("2")
 
 
@@ -94,9 +96,8 @@ def candidate_edges(decoded: DataFrame, history: DataFrame, pool_size: int = 8,
     scoring, player 1 the earlier arrival)."""
     d = materialize(decoded)
     pooled = arrival_pools(d, keys, pool_size)
-    full = materialize(enrich_ranked(pooled.filter(~F.col("partial")), d, history))
-    fields = [f for f in POOL_FIELDS if f in full.columns]
-    return add_pair_churn(pool_edges(full, keys, fields), P1, P2, MATCHER)
+    full = enrich_ranked(pooled.filter(~F.col("partial")), d, history)
+    return add_pair_churn(pool_edges(full, keys, EDGE_FIELDS), P1, P2, MATCHER)
 
 
 def pool_matching(decoded: DataFrame, history: DataFrame, pool_size: int = 8,
@@ -214,21 +215,16 @@ def pool_size_sweep(spark: SparkSession, base: str, sizes=(2, 4, 8, 16)) -> Data
     d = materialize(inputs.decoded(spark, base))
     ranked = materialize(enrich_ranked(arrival_positions(d, KEYS, with_totals=True), d,
                                        inputs.history(spark, base)))
-    fields = [f for f in POOL_FIELDS if f in ranked.columns]
-    pooled_parts, edge_parts = [], []
-    for p in sizes:
-        lit_p = F.lit(p)
-        pooled = (ranked.withColumn("pool_size", lit_p.cast("int"))
-                  .withColumn("pool_id", F.floor((F.col("pos") - 1) / lit_p).cast("bigint"))
-                  .withColumn("partial", (F.col("pool_id") == F.floor((F.col("group_rows") - 1) / lit_p))
-                              & (F.pmod(F.col("group_rows"), lit_p) != 0)))
-        pooled_parts.append(pooled.select("pool_size", "partial"))
-        full = pooled.filter(~F.col("partial"))
-        edge_parts.append(pool_edges(full, [*KEYS, "pool_size"], fields))
-    edges = add_pair_churn(_union(edge_parts), P1, P2, MATCHER)
+    p = F.col("pool_size")
+    pooled = (ranked.withColumn("pool_size", F.explode(F.array(*[F.lit(n).cast("int") for n in sizes])))
+              .withColumn("pool_id", F.floor((F.col("pos") - 1) / p).cast("bigint"))
+              .withColumn("partial", (F.col("pool_id") == F.floor((F.col("group_rows") - 1) / p))
+                          & (F.pmod(F.col("group_rows"), p) != 0)))
+    edges = add_pair_churn(pool_edges(pooled.filter(~F.col("partial")), ["pool_size", *KEYS], EDGE_FIELDS),
+                           P1, P2, MATCHER)
     kept = greedy_matchings(edges, ["pool_size", *KEYS, "pool_id"], [(MAX, MIN_WEIGHT), (MIN, None)],
                             carry=["mmr1", "mmr2"])
-    members = _union(pooled_parts).groupBy("pool_size").agg(
+    members = pooled.groupBy("pool_size").agg(
         F.count_if("partial").alias("waiting_players"),
         F.count_if(~F.col("partial")).alias("members"))
     grid = members.withColumn("objective", F.explode(F.array(F.lit(MAX), F.lit(MIN))))
@@ -240,10 +236,3 @@ def pool_size_sweep(spark: SparkSession, base: str, sizes=(2, 4, 8, 16)) -> Data
     return out.select("pool_size", "objective", matches.alias("matches"), "waiting_players",
                       (F.col("members") - F.lit(2) * matches).alias("dropped_players"),
                       "mean_weight", "mean_gap")
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

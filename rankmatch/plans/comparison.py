@@ -3,7 +3,7 @@ and messages the matcher emits."""
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -175,10 +175,32 @@ def closest_rating_pairs(pool: pd.DataFrame) -> pd.DataFrame:
 
 def apply_strategy(pooled: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
                    keys: list[str], pool: str = "pool_id", schema: str = PAIR_SCHEMA) -> DataFrame:
-    """Run a user pairing function on every pool (bounded groups) and collect its pairs."""
+    """Run a user pairing function on every pool (bounded groups) and collect its pairs.
+
+    Pools are sorted together within partitions, so one Arrow batch serves many of
+    them; a pool that a batch's end may cut waits for the next batch.
+    """
     ship_package(pooled.sparkSession)
+    own = [*keys, pool]
     cols = [c for c in ["bucket", pool, "seq", "id", "mmr", "region"] if c in pooled.columns]
-    return pooled.select(*dict.fromkeys([*keys, *cols])).groupBy(*keys, pool).applyInPandas(fn, schema)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            number = rows.groupby(own, sort=False, dropna=False).ngroup()
+            whole = number != number.iloc[-1]
+            held = rows[~whole]
+            pairs = [p for _, one in rows[whole].groupby(number[whole], sort=False) if len(p := fn(one))]
+            if pairs:
+                yield pd.concat(pairs, ignore_index=True)
+        if held is not None:
+            yield fn(held)
+
+    return (pooled.select(*dict.fromkeys([*keys, *cols])).repartition(*own).sortWithinPartitions(*own)
+            .mapInPandas(run, schema))
 
 
 def custom_strategy_apply(spark: SparkSession, base: str, pool_size: int = 8,

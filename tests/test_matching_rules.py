@@ -253,3 +253,15 @@ def test_custom_strategy_equals_sorted_buffers(spark, odd_dir):
     custom = {(r["seq1"], r["seq2"]) for r in comparison.custom_strategy_apply(spark, odd_dir).collect()}
     native = {(r["seq1"], r["seq2"]) for r in skill.sorted_neighbor_pairs(spark, odd_dir).collect()}
     assert custom == native
+
+
+def test_custom_strategy_with_pools_cut_by_batches(spark, odd_dir):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    whole = {tuple(r) for r in comparison.custom_strategy_apply(spark, odd_dir).collect()}
+    try:
+        spark.conf.set(setting, "5")
+        cut = [tuple(r) for r in comparison.custom_strategy_apply(spark, odd_dir).collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert len(cut) == len(whole) and set(cut) == whole

@@ -46,6 +46,17 @@ def test_skill_matching_equals_sequential_rule(spark, sf_dir):
             assert all(b - a > limit for a, b in zip(ms, ms[1:]))
 
 
+def test_skill_matching_in_short_stretches(spark, sf_dir):
+    decoded = inputs.decoded(spark, sf_dir).select("bucket", "seq", "id", "mmr", "region", "enqueued_at").checkpoint()
+    rows = decoded.select("bucket", "region", "seq", "mmr").collect()
+    chunk = max(r["seq"] for r in rows) // 40
+    for limit, keys in ((50, ["bucket"]), (100, ["bucket", "region"]), (200, ["bucket"])):
+        want_pairs, want_left = brute_skill([(tuple(r[k] for k in keys), r["seq"], r["mmr"]) for r in rows], limit)
+        out = skill_sweep(decoded, keys, limit, chunk=chunk).collect()
+        assert {(tuple(r[k] for k in keys), r["seq1"], r["seq2"]) for r in out if r["kind"] == "pair"} == want_pairs
+        assert {(tuple(r[k] for k in keys), r["seq1"]) for r in out if r["kind"] == "wait"} == want_left
+
+
 def test_region_keyed_skill_matching(spark, odd_dir):
     decoded = inputs.decoded(spark, odd_dir)
     rows = [((r["bucket"], r["region"]), r["seq"], r["mmr"])

@@ -99,8 +99,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Jobs that run pandas code on executors (the skill sweep, the stateful
-    matchers, user strategies) need it there; this zips the package's sources
+    Jobs that run Python code on executors (the skill sweep, user
+    strategies, text corpora) need it there; this zips the package's sources
     and adds the archive with ``addPyFile``, as ``spark-submit --py-files`` would.
     Harmless when the package is already installed on the workers.
     """

@@ -3,7 +3,7 @@
 Documents are cut into blocks of words, weighted by inverse document frequency
 over the whole corpus. A randomised singular value decomposition of that matrix,
 summed over all tasks in one pass, gives a space of few dimensions. Stretches of
-text close to a benchmark item there are candidates. One counts as a leak if the
+text close to a benchmark item there, or to a piece of a long one, are candidates. One counts as a leak if the
 longest common subsequence of words covers most of the item and the item's answer
 is there too, so reworded and interrupted copies are found as well.
 """
@@ -23,8 +23,10 @@ from .common import batch, map_arrow, plain, read, slices, words
 
 # Words in a block; a stretch is two neighbouring blocks.
 BLOCK = 16
-# Items searched for in one pass over the corpus, and spare directions of the random projection.
-ITEMS = 256
+# Words in a piece of a longer item. Pieces overlap by half, so each stretch of a copy lies whole in one.
+PIECE = 4 * BLOCK
+# Pieces searched for in one pass over the corpus, and spare directions of the random projection.
+PIECES = 256
 SPARE = 64
 # Cosine from which a stretch is a candidate, and parts of an item and of its answer that must be there.
 CLOSE = 0.4
@@ -43,6 +45,25 @@ def common_length(masks: dict[int, int], size: int, text: list[int]) -> int:
     return size - row.bit_count()
 
 
+def piece_starts(size: int) -> list[int]:
+    """Where the pieces of an item of ``size`` words begin; an item of up to ``PIECE`` words is one."""
+    return [*range(0, size - PIECE, PIECE // 2), max(0, size - PIECE)]
+
+
+def searches(rows: list[tuple[int, str, str | None]]) -> Iterator[list[tuple[int, str, str | None]]]:
+    """The items dealt over searches of up to ``PIECES`` pieces; an item of more has a search of its own."""
+    own, total = [], 0
+    for row in rows:
+        size = len(piece_starts(len(row[1].split())))
+        if own and total + size > PIECES:
+            yield own
+            own, total = [], 0
+        own.append(row)
+        total += size
+    if own:
+        yield own
+
+
 class Items:
     """Benchmark items as numbers: each word's place in their vocabulary, and the words that tell items apart."""
 
@@ -58,17 +79,19 @@ class Items:
                 self.ids.append(item)
                 self.texts.append(codes)
                 self.answers.append([place[w] for w in answer] or codes[-max(1, len(codes) // 4):])
+        cut = [(k, codes[a:a + PIECE]) for k, codes in enumerate(self.texts) for a in piece_starts(len(codes))]
+        self.item_of, self.pieces = np.array([k for k, _ in cut], np.int64), [codes for _, codes in cut]
 
     def weigh(self, blocks: int, frequency: np.ndarray) -> None:
-        """Inverse document frequency; only the rarer half of each item's words weighs."""
+        """Inverse document frequency; only the rarer half of each piece's words weighs."""
         idf = np.log((blocks + 1) / (frequency + 0.5))
         self.weight, self.least = np.zeros(len(frequency), np.float32), 3
-        for codes in self.texts:
+        for codes in self.pieces:
             rare = sorted(set(codes), key=lambda c: (frequency[c], c))[:max(8, -(-len(set(codes)) // 2))]
             self.weight[rare] = np.maximum(idf[rare], 0.1)
             self.least = min(self.least, len(rare))
-        self.matrix = np.zeros((len(self.texts), len(frequency)), np.float32)
-        for row, codes in zip(self.matrix, self.texts):
+        self.matrix = np.zeros((len(self.pieces), len(frequency)), np.float32)
+        for row, codes in zip(self.matrix, self.pieces):
             row[codes] = self.weight[codes]
 
     def blocks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -109,7 +132,7 @@ def latent_space(docs: DataFrame, items: Items, frequency: np.ndarray) -> np.nda
     range. The items' own rows are added with the corpus's total weight, so that rare
     items have their directions too.
     """
-    size, width = len(items.vocabulary), len(items.ids) + SPARE
+    size, width = len(items.vocabulary), len(items.pieces) + SPARE
     directions = np.random.default_rng(7).standard_normal((size, width)).astype(np.float32)
     rows = 256
 
@@ -182,7 +205,8 @@ def leaks(text: Column, items: Items, space: np.ndarray) -> Column:
         both = vectors[row[stretches]] + vectors[second]
         close = both @ latent.T / np.sqrt(squares[row[stretches]] + squares[second])[:, None]
         first = np.concatenate([[0], np.cumsum(counts)])
-        for k, item in zip(*np.nonzero(close >= CLOSE)):
+        k, piece = np.nonzero(close >= CLOSE)
+        for k, item in zip(*np.divmod(np.unique(k * len(items.ids) + items.item_of[piece]), len(items.ids))):
             text_ = int(np.searchsorted(before, stretches[k], "right")) - 1
             size = len(items.texts[item])
             at = int(stretches[k] - before[text_]) * BLOCK
@@ -214,7 +238,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has ``item_id``, ``text`` and, if known, ``answer``; without one, the
     item's last quarter stands for it. The benchmark is a stated query set held in
-    memory; every ``ITEMS`` of it take one search over all documents. Items without
+    memory; every ``PIECES`` pieces of it take one search over all documents. Items without
     text are passed over. Null and empty texts have no leaks.
     """
     ship_package(docs.sparkSession)
@@ -222,8 +246,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = [tuple(r) for r in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer)
             .where("text is not null").distinct().orderBy("item_id", "text").collect()]
     found = [F.array().cast("array<struct<item_id:long,share:double,first_word:long>>")]
-    for k in range(0, len(rows), ITEMS):
-        items = Items(rows[k:k + ITEMS])
+    for own in searches(rows):
+        items = Items(own)
         if items.ids:
             blocks, frequency = frequencies(docs, items)
             items.weigh(blocks, frequency)

@@ -30,6 +30,22 @@ def test_exact_and_reworded_items_are_found_and_nothing_else(spark):
     assert clean.columns[-2:] == ["leaks", "doc"]
 
 
+def test_copies_of_long_items_are_found(spark):
+    items = [text(n) for n in (300, 1000, 65, 400, 20)]
+    docs = [text(1500) for _ in range(30)] + [f"{text(n)} {items[i]} {text(200)}" for i, n in ((0, 45), (1, 300), (2, 8), (4, 70))]
+    docs.append(" ".join(items[3].split()[:200]))  # half an item is no leak
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = contamination.with_leaks(documents(spark, docs), benchmark).collect()
+    assert {(r.doc_id, leak.item_id, leak.share) for r in found for leak in r.leaks} == {(30, 0, 1.0), (31, 1, 1.0), (32, 2, 1.0), (33, 4, 1.0)}
+
+
+def test_searches_are_bounded_by_pieces():
+    rows = [(k, "word " * n, None) for k, n in enumerate([10] * 300 + [5000, 5000, 20_000, 10])]
+    dealt = list(contamination.searches(rows))
+    assert [row for own in dealt for row in own] == rows
+    assert [len(own) for own in dealt] == [256, 45, 1, 1, 1]
+
+
 def test_an_item_without_its_answer_is_no_leak(spark):
     item = text(40)
     benchmark = spark.createDataFrame([(1, item, "fortytwo exactly")], "item_id long, text string, answer string")

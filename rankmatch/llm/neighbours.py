@@ -30,7 +30,7 @@ LEAF_PART = 1 / 128
 # Queries whose true neighbours set the number of leaves, and the part of those to be found.
 CALIBRATION = 200
 RECALL = 0.97
-# Vectors compared in one task; larger leaves are dealt over several.
+# Queries, and vectors they are compared with, that meet in one group; more are dealt over several.
 CHUNK = 20_000
 
 
@@ -130,6 +130,21 @@ def true_neighbours(vectors: DataFrame, queries: np.ndarray, most: int) -> pd.Da
     return found.withColumn("place", place).where(F.col("place") <= most).toPandas()
 
 
+def dealt(visits: DataFrame, filed: DataFrame, queries: int, most: int = CHUNK) -> tuple[DataFrame, DataFrame]:
+    """The visits of ``queries`` queries and the filed vectors, both with ``leaf, chunk, block``.
+
+    A group of these holds about ``most`` queries and ``most`` vectors at most, however
+    large the table. Each visit meets every vector of its leaf once.
+    """
+    sizes = F.broadcast(filed.groupBy("leaf").agg(F.ceil(F.count("*") / most).cast("int").alias("chunks")))
+    blocks = -(-queries // most) or 1
+    visits = (visits.join(sizes, "leaf").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks")
+              .withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int")))
+    stored = (filed.join(sizes, "leaf").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), "chunks").cast("int")).drop("chunks")
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    return visits, stored
+
+
 def neighbours(vectors: DataFrame, asks: Column, most: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """The ``most`` nearest other vectors of each row for which ``asks`` holds.
 
@@ -171,17 +186,14 @@ def neighbours(vectors: DataFrame, asks: Column, most: int = NEIGHBOURS, recall:
         needed = np.sort([order[q][leaf] for q, leaf in zip(truth["query"], truth["leaf"])])
         leaves = int(needed[int(np.ceil(recall * len(needed))) - 1])
 
-    sizes = filed.groupBy("leaf").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-
     def plan(batches):
         for part in batches:
             found = [tree.visits(q, leaves) for q in matrix(part.column("vector"))] if part.num_rows else []
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(pa.int64()))], names=["query", "vector", "leaves"])
 
     visits = (map_arrow(searched.select("query", "vector"), plan, "query long, vector array<double>, leaves array<long>")
-              .select("query", "vector", F.explode("leaves").alias("leaf")).join(F.broadcast(sizes), "leaf")
-              .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).drop("chunks"))
-    stored = filed.join(F.broadcast(sizes), "leaf").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), "chunks").cast("int")).drop("chunks")
+              .select("query", "vector", F.explode("leaves").alias("leaf")))
+    visits, stored = dealt(visits, filed, searched.count())
 
     def compare(ask: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         parts = [pd.DataFrame({"query": [], "vec_id": [], "score": []})]
@@ -193,7 +205,7 @@ def neighbours(vectors: DataFrame, asks: Column, most: int = NEIGHBOURS, recall:
                 parts.append(pd.DataFrame({"query": block["query"].to_numpy()[row], "vec_id": ids[near], "score": score}))
         return pd.concat(parts[1:] or parts)
 
-    found = (visits.groupBy("leaf", "chunk").cogroup(stored.groupBy("leaf", "chunk"))
+    found = (visits.groupBy("leaf", "chunk", "block").cogroup(stored.groupBy("leaf", "chunk", "block"))
              .applyInPandas(compare, "query long, vec_id long, score double"))
     best = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
     found = found.withColumn("place", best).where(F.col("place") <= most + 1)

@@ -33,3 +33,14 @@ def test_odd_rows(spark):
     assert [tuple(r) for r in neighbours.neighbours(df, F.lit(True)).orderBy("query_id").collect()] == [(0, 1, 1, 0.5), (1, 1, 0, 0.5)]
     assert neighbours.neighbours(df.limit(0), F.lit(True)).count() == 0
     assert neighbours.neighbours(df, F.lit(False)).count() == 0
+
+
+def test_both_sides_of_a_group_are_bounded(spark):
+    visits = spark.range(1000).selectExpr("id as query", "explode(array(-1L, -2L)) as leaf")
+    filed = spark.range(900).selectExpr("id as vec_id", "if(id < 800, -1L, -2L) as leaf")
+    visits, stored = neighbours.dealt(visits, filed, 1000, most=100)
+    group = ["leaf", "chunk", "block"]
+    for side in (visits, stored):
+        assert max(r["count"] for r in side.groupBy(group).count().collect()) < 150
+    met = visits.join(stored, group)
+    assert met.count() == met.select("query", "vec_id").distinct().count() == 1000 * 900

@@ -1,9 +1,13 @@
-"""Greedy weighted matching inside bounded pools.
+"""Greedy weighted matching: inside bounded pools, and over one graph of any size.
 
 Edges of a pool are taken from best to worst and kept when both ends are still
 free. A pool's edges are collected into one array (a pool of n members has
 n(n-1)/2 edges), sorted, and folded with ``aggregate``: the whole matching runs
 as a JVM expression per pool, with no Python and no iteration over the data.
+
+``graph_matching`` needs no such array. Whatever edge is the best of all edges at both of
+its ends is in the greedy matching too, so all of these are kept at once, their
+neighbours dropped, and the rest goes through the same step again.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 MAX, MIN = "max", "min"
 
 
@@ -71,3 +77,28 @@ def greedy_matching(edges: DataFrame, group_cols: list[str], objective: str = MA
     """Kept edges of each pool under one objective (see ``greedy_matchings``)."""
     mw = min_weight if objective == MAX else None
     return greedy_matchings(edges, group_cols, [(objective, mw)], carry, decimals).drop("objective")
+
+
+def graph_matching(edges: DataFrame, objective: str = MIN, min_weight: float | None = None, decimals: int = 9) -> DataFrame:
+    """The greedy matching of one edge table ``seq1, seq2, weight``; returns ``seq1, seq2``.
+
+    The order is that of ``greedy_matchings``, and so is the result. An edge is settled after
+    as many steps as there are ever better edges in a row before it, a handful on
+    weights without a trend along the graph. Each step is a few joins and aggregations of
+    narrow rows, and ends with a checkpoint.
+    """
+    if objective not in (MAX, MIN):
+        raise ValueError(f"objective must be {MAX!r} or {MIN!r}")
+    allowed = edges if objective == MIN or min_weight is None else edges.where(F.col("weight") > min_weight)
+    sign = -1.0 if objective == MAX else 1.0
+    left = materialize(allowed.select((sign * F.round("weight", decimals)).alias("rank"), "seq1", "seq2"))
+    kept = left.select("seq1", "seq2").limit(0)
+    while True:
+        ends = left.select(F.explode(F.array("seq1", "seq2")).alias("end"), F.struct("rank", "seq1", "seq2").alias("edge"))
+        best = ends.groupBy("end").agg(F.min("edge").alias("edge"))
+        chosen = materialize(best.groupBy("edge.seq1", "edge.seq2").count().where("count = 2").drop("count"))
+        if chosen.isEmpty():
+            return kept
+        kept = kept.union(chosen)
+        taken = chosen.select(F.explode(F.array("seq1", "seq2")).alias("end"))
+        left = materialize(left.join(taken, F.col("seq1") == F.col("end"), "left_anti").join(taken, F.col("seq2") == F.col("end"), "left_anti"))

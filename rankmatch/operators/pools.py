@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .positions import SEQ_CHUNK, arrival_positions
@@ -92,3 +92,25 @@ def pool_edges(members: DataFrame, keys: list[str], fields: list[str], pool: str
     return (firsts.select(*keys, pool, "_a", F.explode(later).alias("_b"))
             .select(*keys, pool, *[F.col(f"_a.own.{f}").alias(f"{f}1") for f in fields],
                     *[F.col(f"_b.own.{f}").alias(f"{f}2") for f in fields]))
+
+
+# Places in an order that one window holds.
+BLOCK = 1 << 12
+
+
+def neighbour_edges(placed: DataFrame, fields: list[str], reach: int, block: int = BLOCK) -> DataFrame:
+    """Every pair of rows at most ``reach`` places (``pos``) apart, the one with the smaller seq first.
+
+    A window holds one block of places and the first few of the next, so its size and
+    the shuffle don't depend on how many rows there are in all.
+    """
+    own = F.floor((F.col("pos") - 1) / block)
+    first = F.pmod(F.col("pos") - 1, F.lit(block)) < reach  # also followers of the block before
+    rows = placed.select("pos", F.struct(*fields).alias("_a"), own.alias("_own"),
+                         F.explode(F.when(first, F.array(own, own - 1)).otherwise(F.array(own))).alias("_block"))
+    after = Window.partitionBy("_block").orderBy("pos").rowsBetween(1, reach)
+    pairs = (rows.withColumn("_next", F.collect_list("_a").over(after)).where("_own = _block")
+             .select("_a", F.explode("_next").alias("_b")))
+    ahead = F.col("_a.seq") < F.col("_b.seq")
+    return pairs.select(*[F.when(ahead, F.col(f"_{x}.{f}")).otherwise(F.col(f"_{y}.{f}")).alias(f"{f}{i}")
+                          for i, x, y in ((1, "a", "b"), (2, "b", "a")) for f in fields])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Width of a chunk of seq values. A chunk never holds more rows than this, which
@@ -20,11 +20,6 @@ from pyspark.sql import functions as F
 SEQ_CHUNK = 1 << 20
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    """Join condition equating columns with null matching null (groups may have a null key)."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``cols`` treating nulls as equal, keeping the left key columns."""
     r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols],
@@ -82,3 +77,28 @@ def level_positions(df: DataFrame, keys: list[str], level: str, seq: str = "seq"
     ranked = arrival_positions(df, [*keys, level], seq, chunk)
     return (join_null_safe(ranked, levels, [*keys, level])
             .withColumn("pos", F.col("pos") + F.col("level_before")))
+
+
+def busy_periods(steps: DataFrame, keys: list[str], seq: str = "seq", chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Per group its rows and the longest stretch between two moments when nobody waits.
+
+    ``steps`` has one row per arrival, with ``step`` +1 for one who waits and -1 for one who takes
+    another away. Each chunk of ``seq`` is summed up by its first and last idle moment and its
+    longest stretch between idle moments; these summaries join to those of the whole group.
+    Returns ``keys, requests, longest_run``; a group's last stretch may end busy.
+    """
+    chunked = steps.withColumn("_chunk", F.floor(F.col(seq) / F.lit(chunk)))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    before = (chunked.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.sum("step").alias("_change"))
+              .withColumns({"_rows": zero(F.sum("_n").over(earlier)), "_waiting": zero(F.sum("_change").over(earlier))}))
+    local = Window.partitionBy(*keys, "_chunk").orderBy(seq)
+    placed = chunked.withColumns({"_place": F.row_number().over(local), "_level": F.sum("step").over(local)})
+    idle = (join_null_safe(placed, before, [*keys, "_chunk"]).where(F.col("_waiting") + F.col("_level") == 0)
+            .withColumn("_pos", F.col("_rows") + F.col("_place"))
+            .withColumn("_run", F.col("_pos") - F.lag("_pos").over(local)))
+    inside = idle.groupBy(*keys, "_chunk").agg(F.min("_pos").alias("_first"), F.max("_pos").alias("_last"), F.max("_run").alias("_longest"))
+    parts = (join_null_safe(before, inside, [*keys, "_chunk"], "left")
+             .withColumn("_across", F.col("_first") - zero(F.max("_last").over(earlier))))
+    whole = parts.groupBy(*keys).agg(F.sum("_n").alias("requests"), F.max("_longest").alias("_a"), F.max("_across").alias("_b"), zero(F.max("_last")).alias("_end"))
+    return whole.select(*keys, "requests", F.greatest("_a", "_b", F.col("requests") - F.col("_end")).alias("longest_run"))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from ..functions.ids import match_id
 from ..functions.scoring import EVALUATOR, MATCHER, add_outcome_odds, add_pair_churn, side
 from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history, hot_ids
-from ..operators.greedy import MAX, MIN, greedy_matching, greedy_matchings
-from ..operators.pools import arrival_pools, consecutive_pairs, pool_edges
-from ..operators.positions import arrival_positions, chunk_offsets
+from ..operators.greedy import MAX, MIN, graph_matching, greedy_matching, greedy_matchings
+from ..operators.pools import arrival_pools, consecutive_pairs, neighbour_edges, pool_edges
+from ..operators.positions import arrival_positions, chunk_offsets, level_positions
 from ..operators.records import as_records
 from ..session import materialize, run_dir
 from . import inputs
@@ -236,3 +236,19 @@ def pool_size_sweep(spark: SparkSession, base: str, sizes=(2, 4, 8, 16)) -> Data
     return out.select("pool_size", "objective", matches.alias("matches"), "waiting_players",
                       (F.col("members") - F.lit(2) * matches).alias("dropped_players"),
                       "mean_weight", "mean_gap")
+
+
+def population_edges(decoded: DataFrame, history: DataFrame, reach: int = 10) -> DataFrame:
+    """The latest request of every player in order of rating; each meets those up to ``reach`` places away."""
+    latest = F.max_by(F.struct("seq", "mmr"), "seq").alias("r")
+    entrants = materialize(decoded.groupBy("id").agg(latest).select("id", "r.*"))
+    placed = level_positions(attach_history(entrants, history), [], "mmr")
+    return add_pair_churn(neighbour_edges(placed, EDGE_FIELDS, reach), P1, P2, MATCHER)
+
+
+def population_matching(spark: SparkSession, base: str, reach: int = 10) -> DataFrame:
+    """One round for the whole player base: rating neighbours as one graph, lowest expected churn
+    first, each player once."""
+    columns = ["seq1", "seq2", "id1", "id2", "mmr1", "mmr2", "weight"]
+    edges = materialize(population_edges(inputs.decoded(spark, base), inputs.history(spark, base), reach).select(*columns))
+    return edges.join(graph_matching(edges), ["seq1", "seq2"]).select(*columns)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ..functions.buckets import band_of
 from ..functions.scoring import EVALUATOR, add_pair_churn, side
-from ..operators.enrich import PLAYER_HISTORY_FIELDS, attach_history, hot_ids
+from ..operators.enrich import FIELD_MAP, PLAYER_HISTORY_FIELDS, attach_history, hot_ids
 from ..sources.logs import RUN, has_receipt, latest_sends, read_run_logs, write_run_logs
 from . import inputs
+from .intake import history_bulk_load
 
 P1, P2 = side("1"), side("2")
 
@@ -251,3 +252,19 @@ def run_log_rewrite(spark: SparkSession, base: str, root: str | None = None) ->
     return out.select(F.col("trial").cast("string"), F.col("strategy").cast("string"), "num_players",
                       F.coalesce("match_rows", F.lit(0).cast("bigint")).alias("match_rows"),
                       F.coalesce("send_rows", F.lit(0).cast("bigint")).alias("send_rows"))
+
+
+def history_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per run and history field, how many logged players disagree with the loaded history table.
+
+    Equal players of a run are counted before the lookup, so one player in many
+    matches is few rows there.
+    """
+    sides = inputs.matches_logged(spark, base).select(*RUN, F.inline(F.array(*[
+        F.struct(F.col(f"id{s}").alias("id"), *[F.coalesce(f"{f}{s}", F.lit(0)).alias(f) for f in PLAYER_HISTORY_FIELDS]) for s in "12"])))
+    players = sides.groupBy(*RUN, "id", *PLAYER_HISTORY_FIELDS).agg(F.count("*").alias("n"))
+    held = history_bulk_load(spark, base).select(F.col("player_id").alias("held_id"), *[F.coalesce(c, F.lit(0)).alias(c + "_held") for c, _ in FIELD_MAP])
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), (F.col(f) != F.col(c + "_held")).alias("differs")) for c, f in FIELD_MAP])
+    compared = players.join(held, F.col("id") == F.col("held_id"), "left").select(*RUN, "n", F.inline(fields))
+    total = lambda where: F.sum(F.when(where, F.col("n")).otherwise(0))
+    return compared.groupBy(*RUN, "field").agg(total(F.col("differs").isNotNull()).alias("compared"), total(F.col("differs")).alias("differing"))

@@ -10,7 +10,7 @@ from ..functions.buckets import DEFAULT_BANDS, lower_cut_table, utc_floor
 from ..functions.scoring import WIN, churn_likelihood
 from ..operators.decode import DECODED_COLUMNS
 from ..operators.validate import is_open_case, route_accepted, scan_posts, validate_posts
-from ..sources.history import conflicts, first_offered, replace_table
+from ..sources.history import conflicts, first_offered, load_history, loaded_history
 from ..sources.tables import read_table
 from ..session import job_dir, run_dir
 from . import inputs
@@ -171,8 +171,8 @@ def rejection_summary(spark: SparkSession, base: str) -> DataFrame:
 def history_bulk_load(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
     """Recreate the history table (first offered row per player) and read it back."""
     path = table_path or f"{job_dir(spark, 'history_table', base)}/player"
-    replace_table(first_offered(read_table(spark, base, "player_history")), path)
-    return spark.read.parquet(path)
+    load_history(first_offered(read_table(spark, base, "player_history")), path)
+    return loaded_history(spark, path)
 
 
 def history_conflicts(spark: SparkSession, base: str) -> DataFrame:

@@ -444,7 +444,18 @@ SELECT coalesce(mc.trial, sc.trial) AS trial, coalesce(mc.strategy, sc.strategy)
 FROM mc FULL OUTER JOIN sc ON mc.trial = sc.trial AND mc.strategy = sc.strategy AND mc.num_players = sc.num_players"""
 
 # Query name -> reference SQL, for the jobs whose result plain SQL states exactly.
+HISTORY_DRIFT = f"""WITH held AS (SELECT DISTINCT ON (player_id) * FROM player_history ORDER BY player_id, load_seq),
+sides AS (SELECT run_file, unnest([player1, player2]) AS p FROM match_log),
+pairs AS (SELECT run_file, player_id IS NOT NULL AS known, unnest([
+    {{field: 'win_count', logged: p.winCount, now: games_won}}, {{field: 'loss_count', logged: p.lossCount, now: games_lost}},
+    {{field: 'tie_count', logged: p.tieCount, now: games_tied}}, {{field: 'last_game_result', logged: p.lastGameResult, now: last_game_result}},
+    {{field: 'streak', logged: p.streak, now: streak_count}}]) AS f FROM sides LEFT JOIN held ON p.id = player_id)
+SELECT {_RUN}, f.field AS field, count(*) FILTER (known) AS compared,
+       count(*) FILTER (known AND coalesce(f.logged, 0) <> coalesce(f.now, 0)) AS differing
+FROM pairs GROUP BY ALL"""
+
 BY_QUERY = {
+    "history_drift": HISTORY_DRIFT,
     "player_decode": PLAYER_DECODE,
     "player_enrichment": PLAYER_ENRICHMENT,
     "rating_buckets": RATING_BUCKETS,

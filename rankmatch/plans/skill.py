@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import match_id
 from ..operators.pools import arrival_pools
+from ..operators.positions import SEQ_CHUNK, busy_periods
 from ..operators.skill import SKILL_LIMIT, skill_sweep, sorted_buffer_pairs, threshold_pairs
 from ..operators.records import as_records, with_zero_history
 from ..session import materialize, run_dir
@@ -86,3 +87,19 @@ def sorted_neighbor_pairs(spark: SparkSession, base: str, pool_size: int = 8) ->
     """Buffers of consecutive arrivals (partial ones included) paired by sorted rating."""
     pooled = arrival_pools(inputs.decoded(spark, base), KEYS, pool_size)
     return sorted_buffer_pairs(pooled, KEYS).select("bucket", "pool_id", "seq1", "seq2", "mmr1", "mmr2")
+
+
+def region_load(decoded: DataFrame, chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Per band and region, the requests and the longest run of them that depend on each other under the skill rule."""
+    keys = ["bucket", "region"]
+    outcome = skill_sweep(materialize(decoded), keys)
+    arrival = lambda seq, step: F.struct(seq.alias("seq"), F.lit(step).alias("step"))
+    both = F.array(arrival(F.least("seq1", "seq2"), 1), arrival(F.greatest("seq1", "seq2"), -1))
+    steps = outcome.select(*keys, F.inline(F.when(F.col("kind") == "pair", both).otherwise(F.array(arrival(F.col("seq1"), 1)))))
+    return busy_periods(materialize(steps), keys, chunk=chunk)
+
+
+def skill_sweep_by_region_load(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the skill rule's work is sequential, per band and region: the longest run that
+    begins and ends with nobody waiting."""
+    return region_load(inputs.decoded(spark, base))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 HISTORY_VALUES = ["games_won", "games_lost", "games_tied", "last_game_result", "streak_count"]
 
@@ -20,17 +23,57 @@ def first_offered(offered: DataFrame) -> DataFrame:
             .select("player_id", *[F.col(f"h.{c}").alias(c) for c in HISTORY_VALUES]))
 
 
-def replace_table(history: DataFrame, path: str, fmt: str = "parquet",
-                  options: dict[str, str] | None = None) -> None:
-    """Drop and recreate the history table at ``path`` (or a JDBC table through
-    ``fmt="jdbc"`` and its options); ``player_id`` stays unique by construction."""
-    writer = history.write.mode("overwrite").format(fmt)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    if fmt == "jdbc":
-        writer.save()
-    else:
-        writer.save(path)
+# Parts that a loaded history table is divided into, so that a lookup reads only some of them.
+BUCKETS = 64
+HISTORY_TABLE = "player_id bigint, " + ", ".join(f"{c} int" for c in HISTORY_VALUES)
+LOADS = "number bigint, version string, buckets int"
+
+
+def _bucket(player: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(player.cast("bigint")), F.lit(buckets)).cast("int")
+
+
+def _last_load(spark: SparkSession, root: str) -> Row | None:
+    try:
+        return spark.read.schema(LOADS).parquet(f"{root}/loads").orderBy(F.desc("number")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def is_loaded(spark: SparkSession, root: str) -> bool:
+    return _last_load(spark, root) is not None
+
+
+def load_history(history: DataFrame, root: str, buckets: int = BUCKETS) -> None:
+    """Replace the history table under ``root`` by ``history``, one row per player.
+
+    The rows go to a folder of their own; a small record then makes them the current
+    version. Jobs that read the version before keep its files. One load runs at a time.
+    """
+    spark = history.sparkSession
+    version, last = uuid.uuid4().hex, _last_load(spark, root)
+    (history.withColumn("bucket", _bucket(F.col("player_id"), buckets)).repartition(buckets, "bucket")
+     .write.partitionBy("bucket").parquet(f"{root}/versions/{version}"))
+    record = spark.range(1).select(F.lit(last["number"] + 1 if last else 0).cast("bigint").alias("number"),
+                                   F.lit(version).alias("version"), F.lit(buckets).alias("buckets"))
+    record.coalesce(1).write.mode("append").parquet(f"{root}/loads")
+
+
+def loaded_history(spark: SparkSession, root: str, players: DataFrame | None = None, id_col: str = "id") -> DataFrame:
+    """The current version of the history table that ``load_history`` keeps under ``root``.
+
+    With ``players``, only the parts that may hold one of their ids are read.
+    """
+    last = _last_load(spark, root)
+    if last is None:
+        raise ValueError(f"no history table has been loaded under {root}")
+    table = spark.read.schema(f"{HISTORY_TABLE}, bucket int").parquet(f"{root}/versions/{last['version']}")
+    if players is not None:
+        needed = players.select(_bucket(F.col(id_col), last["buckets"]).alias("b")).distinct().collect()  # no more than there are parts
+        table = table.where(F.col("bucket").isin([r["b"] for r in needed]))
+    return table.drop("bucket")
 
 
 def conflicts(offered: DataFrame) -> DataFrame:
@@ -43,15 +86,6 @@ def conflicts(offered: DataFrame) -> DataFrame:
             .filter(F.col("offered_rows") >= 2))
 
 
-def read_history(spark, path: str | None = None, fmt: str = "parquet",
-                 options: dict[str, str] | None = None) -> DataFrame:
-    """The history table from parquet (``path``) or JDBC (``fmt="jdbc"`` with url,
-    dbtable and, for a parallel read, partitionColumn=player_id, lowerBound,
-    upperBound, numPartitions in ``options``)."""
-    reader = spark.read.format(fmt).options(**(options or {}))
-    return reader.load() if fmt == "jdbc" else reader.load(path)
-
-
 def insert_new_players(existing: DataFrame, offered: DataFrame) -> DataFrame:
     """Rows to append so that the table gains only players it lacks: the first
     offered row per new player (an insert that skips conflicting keys)."""

@@ -20,6 +20,7 @@ JOBS = {
     "history_bulk_load": intake.history_bulk_load,
     "history_conflicts": intake.history_conflicts,
     "history_coverage": intake.history_coverage,
+    "history_drift": evaluation.history_drift,
     "player_churn_likelihood": intake.player_churn_likelihood,
     "arrival_pools": engagement.arrival_pools_job,
     "arrival_pair_scores": engagement.arrival_pair_scores,

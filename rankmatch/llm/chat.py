@@ -12,50 +12,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Nested field paths of each known layout, fields in alphabetical order, and the
-# turns it holds, from the parsed record v.
+# Nested field paths of each known layout, in alphabetical order, and the turns it holds. r is
+# the record as a map of texts, items the objects of its list.
 LAYOUTS = {
-    "OBJECT<role, text>":
-        "array(struct(v:role::string as role, v:text::string as text))",
-    "OBJECT<content, role>":
-        "array(struct(v:role::string as role, v:content::string as text))",
-    "OBJECT<messages: ARRAY<OBJECT<content, role>>>":
-        "transform(v:messages::array<struct<role string, content string>>, m -> struct(m.role as role, m.content as text))",
-    "OBJECT<conversations: ARRAY<OBJECT<from, value>>>":
-        "transform(v:conversations::array<struct<`from` string, value string>>, m -> struct("
-        "case m.`from` when 'human' then 'user' when 'gpt' then 'assistant' else m.`from` end as role, m.value as text))",
-    "OBJECT<prompt, response>":
-        "array(struct('user' as role, v:prompt::string as text), struct('assistant' as role, v:response::string as text))",
-    "OBJECT<prompt, response, system>":
-        "array(struct('system' as role, v:system::string as text), struct('user' as role, v:prompt::string as text),"
-        " struct('assistant' as role, v:response::string as text))",
-    "OBJECT<instruction, output>":
-        "array(struct('user' as role, v:instruction::string as text), struct('assistant' as role, v:output::string as text))",
-    "OBJECT<input, instruction, output>":
-        "array(struct('user' as role, concat_ws('\\n', v:instruction::string, nullif(v:input::string, '')) as text),"
-        " struct('assistant' as role, v:output::string as text))",
+    "role,text": "array(struct(r['role'] as role, r['text'] as text))",
+    "content,role": "array(struct(r['role'] as role, r['content'] as text))",
+    "messages.content,messages.role": "transform(items, m -> struct(m['role'] as role, m['content'] as text))",
+    "conversations.from,conversations.value":
+        "transform(items, m -> struct(case m['from'] when 'human' then 'user' when 'gpt' then 'assistant' else m['from'] end as role,"
+        " m['value'] as text))",
+    "prompt,response": "array(struct('user' as role, r['prompt'] as text), struct('assistant' as role, r['response'] as text))",
+    "prompt,response,system":
+        "array(struct('system' as role, r['system'] as text), struct('user' as role, r['prompt'] as text),"
+        " struct('assistant' as role, r['response'] as text))",
+    "instruction,output": "array(struct('user' as role, r['instruction'] as text), struct('assistant' as role, r['output'] as text))",
+    "input,instruction,output":
+        "array(struct('user' as role, concat_ws('\\n', r['instruction'], nullif(r['input'], '')) as text),"
+        " struct('assistant' as role, r['output'] as text))",
 }
+LISTS = ("messages", "conversations")
+# Texts of a record may be as long as a string can be.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 LEARNED_ROLE = "assistant"
 
 
-def field_paths(parsed: Column) -> Column:
-    """Nested field names of a parsed record, without the types of their values."""
-    return F.regexp_replace(F.schema_of_variant(parsed), r": (?!OBJECT<|ARRAY<)[A-Z_]+(\(\d+, ?\d+\))?", "")
+def field_paths(record: Column, items: Column, known: set[str]) -> Column:
+    """The nested field paths of a record that occur in ``known``, as one text. Other fields don't matter."""
+    named = F.array(*map(F.lit, sorted(known)))
+    own = F.array_except(F.map_keys(record), F.array(*map(F.lit, LISTS)))
+    nested = F.flatten(F.transform(items, lambda m: F.map_keys(m)))
+    which = F.when(F.map_contains_key(record, LISTS[0]), f"{LISTS[0]}.").otherwise(f"{LISTS[1]}.")
+    paths = F.concat(own, F.coalesce(F.transform(F.array_distinct(nested), lambda k: F.concat(which, k)), F.array().cast("array<string>")))
+    return F.array_join(F.array_sort(F.array_intersect(paths, named)), ",")
 
 
 def canonical_turns(records: DataFrame, layouts: dict[str, str] | None = None) -> DataFrame:
     """One row per turn of each record: ``conv_id, turn, place, role, text``.
 
-    ``records`` has ``conv_id, turn`` and ``record``, a JSON text. Null roles and
-    texts become empty. A record that is null, isn't JSON or has an unknown layout
+    ``records`` has ``conv_id, turn`` and ``record``, a JSON text or a map of field names and
+    texts. Fields that no layout names are ignored. Null roles and texts become empty; texts
+    may have any length. A record that is null, isn't JSON, has an unknown layout or an empty list of turns
     gives one row with a null ``place`` and role, so nothing is lost unseen.
     """
-    parsed = records.select("conv_id", "turn", F.try_parse_json("record").alias("v"))
-    print_ = F.xxhash64(field_paths(F.col("v")))
-    known = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for paths, mapping in (layouts or LAYOUTS).items():
-        known = F.when(print_ == F.xxhash64(F.lit(paths)), F.expr(mapping)).otherwise(known)
-    opened = parsed.select("conv_id", "turn", F.posexplode_outer(known).alias("place", "t"))
+    layouts = layouts or LAYOUTS
+    known = {path for paths in layouts for path in paths.split(",")}
+    record = F.col("record") if dict(records.dtypes)["record"].startswith("map") else F.from_json("record", "map<string,string>", ANY_LENGTH)
+    parsed = records.select("conv_id", "turn", record.alias("r"))
+    listed = F.coalesce(*(F.col("r")[name] for name in LISTS))
+    parsed = parsed.withColumn("items", F.from_json(listed, "array<map<string,string>>", ANY_LENGTH))
+    parsed = parsed.withColumn("print", F.xxhash64(field_paths(F.col("r"), F.col("items"), known)))
+    turns = F.lit(None).cast("array<struct<role:string,text:string>>")
+    for paths, mapping in layouts.items():
+        turns = F.when(F.col("print") == F.xxhash64(F.lit(paths)), F.expr(mapping)).otherwise(turns)
+    opened = parsed.select("conv_id", "turn", F.posexplode_outer(turns).alias("place", "t"))
     filled = lambda c: F.when(F.col("place").isNotNull(), F.coalesce(f"t.{c}", F.lit(""))).alias(c)
     return opened.select("conv_id", "turn", "place", filled("role"), filled("text"))
 
@@ -102,7 +111,7 @@ def read_back(formatted: Column) -> Column:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Formats rows of ``conv_id, turn, role, text`` and sums up what the result holds when read back."""
-    record = F.to_json(F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))
+    record = F.create_map(F.lit("role"), "role", F.lit("text"), "text")
     chats = format_chats(canonical_turns(conversations.select("conv_id", "turn", record.alias("record"))))
     back = chats.select("conv_id", "formatted", "segments", read_back(F.col("formatted")).alias("turns"))
     learned = F.filter(F.arrays_zip("turns", "segments"), lambda z: z["segments"]["loss"])

@@ -95,9 +95,10 @@ def ranks(known: dict[str, list[int]], size: int) -> tuple[np.ndarray, np.ndarra
 
 def classify(text: str | None, codes: np.ndarray, places: np.ndarray, size: int) -> tuple[int, float]:
     """Index of the nearest language (the first on a tie; -1 without letters) and a score from 0 to 1."""
-    own, times = counted(ngrams(text or ""))
-    if not len(own) or not places.shape[1]:
+    text = text or ""
+    if not any(map(str.isalpha, text)) or not places.shape[1]:  # marks alone, as in some emoji, are no text
         return -1, 0.0
+    own, times = counted(ngrams(text))
     top = own[np.lexsort((own, -times))[:size]]
     at = np.searchsorted(codes, top)
     at[(at == len(codes)) | (codes[np.minimum(at, len(codes) - 1)] != top)] = len(codes)

@@ -155,11 +155,17 @@ def one_per_class(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """One row of ``docs`` for each near-duplicate class, with all its columns: the smallest doc_id.
 
     Where rows share a doc_id, a hash of the text decides; of rows equal in both, any one stays.
+    The rows to drop are found by these two numbers alone, so texts stay where they are
+    unless that list is too long for a broadcast.
     """
-    first = classes(written(document_fingerprints(docs, size))).select("first.doc_id", "first.key").distinct()
+    rows = written(document_fingerprints(docs, size))
+    first = F.struct("doc_id", "key").eqNullSafe(F.struct("first.doc_id", "first.key"))
+    found = written(rows.join(classes(rows), "fp").groupBy("doc_id", "key").agg(F.max(~first).alias("gone"), F.count("*").alias("rows")))
     own = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.xxhash64(F.col("text").cast("string")).alias("hash"))
-    kept = own.join(first, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("key")), "left_semi")
-    return kept.dropDuplicates(["id", "hash"]).select("doc.*")
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("key"))
+    single = own.join(found.where("gone or rows > 1"), same, "left_anti")
+    repeated = own.join(found.where("not gone and rows > 1"), same, "left_semi").dropDuplicates(["id", "hash"])
+    return single.union(repeated).select("doc.*")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

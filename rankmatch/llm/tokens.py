@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,16 @@ from .common import batch, map_arrow, slices, words
 REMEMBERED = 1 << 20
 
 
+def simplified(texts: pa.Array) -> pa.Array:
+    """The texts with the same ids but fewer distinct words: ASCII letters in lower case, and marks apart
+    that follow a word. Texts with something like a control string stay as they are."""
+    plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,;:!?]+)(\s|$)", r"\1 \2\3")
+    return pc.if_else(pc.match_substring(texts, "<|"), texts, plain)
+
+
 class WordIds:
-    """Ids of words, each encoded once. The vocabulary drops white space, so a text's ids are its words' ids in turn."""
+    """Ids of words, each encoded once. The vocabulary drops white space and case, and takes letters and
+    marks apart, so a text's ids are its words' ids in turn."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
@@ -31,7 +41,7 @@ class WordIds:
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order and the number of ids of each text."""
-        distinct, codes, counts = words(texts)
+        distinct, codes, counts = words(simplified(texts.fill_null("")))
         if len(self.places) > REMEMBERED:
             self.forget()
         own = distinct.to_pylist()
@@ -51,6 +61,12 @@ class WordIds:
         return ids, np.diff(bounds)
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """One encoder for each worker process, so tasks share the words it remembers."""
+    return WordIds(tokenizer)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int = 0, with_ids: bool = True) -> DataFrame:
     """Each document's ids, closed by ``end_id``, in pieces of at most ``size``.
 
@@ -63,7 +79,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int = 0, wi
               ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32()))]
 
     def run(batches):
-        encoder = WordIds(tokenizer)
+        encoder = word_ids(tokenizer)
         for part in slices(batches, "text"):
             ids, counts = encoder.texts(part.column("text"))
             at, rows = 0, []

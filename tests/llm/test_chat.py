@@ -1,3 +1,4 @@
+import hashlib
 import json
 
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ def test_layouts_give_canonical_turns(spark):
         {"prompt": "q", "response": HARD}, {"instruction": "q", "output": HARD}, {"output": HARD, "input": "", "instruction": "q"},
         {"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": HARD}]},
         {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": HARD}]},
+        {"id": 7, "messages": [{"role": "user", "content": "q", "name": "x"}, {"role": "assistant", "content": HARD}], "meta": {"a": [1]}},
     ]
-    rows = [(i, 0, json.dumps(r)) for i, r in enumerate(records)] + [(9, 0, '{"other": 1}'), (10, 0, "no json"), (11, 0, None)]
+    rows = [(i, 0, json.dumps(r)) for i, r in enumerate(records)] + [(9, 0, '{"other": 1}'), (10, 0, "no json"), (11, 0, None), (12, 0, '{"messages": []}')]
     turns = chat.canonical_turns(spark.createDataFrame(rows, "conv_id long, turn long, record string"))
     got = {}
     for r in turns.orderBy("conv_id", "place").collect():
         got.setdefault(r.conv_id, []).append((r.role, r.text))
-    assert got == {**{i: pair for i in range(len(records))}, **{i: [(None, None)] for i in (9, 10, 11)}}
+    assert got == {**{i: pair for i in range(len(records))}, **{i: [(None, None)] for i in (9, 10, 11, 12)}}
 
 
 def test_formatted_text_reads_back(spark):
@@ -38,6 +40,18 @@ def test_formatted_text_reads_back(spark):
     assert len(rows) == 4
 
 
+def test_digests_equal_plain_python(spark):
+    rows = [(1, 1, "user", HARD), (1, 0, "system", None), (1, 2, "assistant", HARD), (1, 3, "assistant", "é" * 9), (2, 0, None, ""),
+            (3, 0, "user", "q"), (3, 1, "assistant", "long " * 5_000_000)]  # 25 million characters
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in chat.conversation_digests(df).collect()}
+    for conv in (1, 2, 3):
+        own = [(r or "", t or "") for c, _, r, t in sorted(rows, key=lambda x: x[:2]) if c == conv]
+        loss, digest = "".join(t for r, t in own if r == "assistant"), lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert tuple(got[conv])[:5] == (conv, len(own), digest("".join(f"{r}\n{t}\n" for r, t in own)), len(loss), digest(loss))
+        assert got[conv].formatted_chars >= sum(len(r) + len(t) for r, t in own)
+
+
 def test_digests_of_no_rows(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string, p int, piece int")
     assert chat.conversation_digests(empty).count() == 0

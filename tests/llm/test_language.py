@@ -29,8 +29,8 @@ def test_profile_order_is_by_count(spark):
 
 def test_odd_rows(spark):
     profiles = language.profiles(spark.createDataFrame([("lo mi", "aa")], "text string, lang string"))
-    docs = documents(spark, [None, "", "12 !?", "Lo"], score="'x'", lang_pred="1", gram="2")
-    assert [r.lang_pred for r in language.identify(docs, profiles).orderBy("doc_id").collect()] == ["und"] * 3 + ["aa"]
+    docs = documents(spark, [None, "", "12 !?", "\u2764\ufe0f", "Lo"], score="'x'", lang_pred="1", gram="2")
+    assert [r.lang_pred for r in language.identify(docs, profiles).orderBy("doc_id").collect()] == ["und"] * 4 + ["aa"]
     assert language.identify(docs.limit(0), profiles).count() == 0
     assert language.profiles(spark.createDataFrame([], "text string, lang string")) == {}
     assert {r.lang_pred for r in language.identify(docs, {}).collect()} == {"und"}

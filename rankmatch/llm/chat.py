@@ -43,7 +43,7 @@ def field_paths(record: Column, items: Column, known: set[str]) -> Column:
     nested = F.flatten(F.transform(items, lambda m: F.map_keys(m)))
     which = F.when(F.map_contains_key(record, LISTS[0]), f"{LISTS[0]}.").otherwise(f"{LISTS[1]}.")
     paths = F.concat(own, F.coalesce(F.transform(F.array_distinct(nested), lambda k: F.concat(which, k)), F.array().cast("array<string>")))
-    return F.array_join(F.array_sort(F.array_intersect(paths, named)), ",")
+    return F.array_join(F.sort_array(F.array_intersect(paths, named)), ",")
 
 
 def canonical_turns(records: DataFrame, layouts: dict[str, str] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankmatch.operators.greedy import MAX, graph_matching
 from rankmatch.plans import engagement, inputs
-from rankmatch.plans.skill import region_load
+from rankmatch.plans.skill import region_load, skill_match_batch
 
 from .test_streams import rows
 
@@ -63,3 +63,12 @@ def test_longest_busy_run(spark, data):
     for chunk in (1 << 20, 300):  # whole groups, then short stretches
         got = region_load(decoded, chunk)
         assert {(r.bucket, r.region): (r.requests, r.longest_run) for r in got.collect()} == want
+
+
+def test_skill_rule_in_any_time_zone(spark, data):
+    want = rows(skill_match_batch(spark, data), ["seq1", "seq2", "match_id"])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert rows(skill_match_batch(spark, data), ["seq1", "seq2", "match_id"]) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

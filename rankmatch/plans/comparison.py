@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import match_id
+from ..functions.regions import clean_region
 from ..functions.scoring import EVALUATOR, add_pair_churn, side
 from ..operators.enrich import attach_history
 from ..operators.pools import arrival_pools
@@ -24,15 +25,18 @@ STRATEGY_FIELDS = ["bucket", "seq1", "seq2", "id1", "id2", "mmr1", "mmr2", "enqu
 
 
 def both_strategies(decoded: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(engagement pairs with ``matched``, skill outcome with ``kind``) over the same requests."""
-    return engagement_pairs(decoded, history), skill_outcome(decoded)
+    """(engagement pairs with ``matched``, skill outcome with ``kind``) over the same requests.
+
+    ``decoded`` is read several times, so pass a materialised table.
+    """
+    return engagement_pairs(decoded, history, materialized=True), skill_outcome(decoded, materialized=True)
 
 
-def strategy_matches(decoded: DataFrame, history: DataFrame) -> DataFrame:
+def strategy_matches(decoded: DataFrame, history: DataFrame, fields: list[str] = STRATEGY_FIELDS) -> DataFrame:
     """Matches of both strategies in one table with a ``strategy`` column."""
     eomm, sbmm = both_strategies(decoded, history)
-    e = eomm.filter("matched").select(F.lit("eomm").alias("strategy"), *STRATEGY_FIELDS)
-    s = sbmm.filter(F.col("kind") == "pair").select(F.lit("sbmm").alias("strategy"), *STRATEGY_FIELDS)
+    e = eomm.filter("matched").select(F.lit("eomm").alias("strategy"), *fields)
+    s = sbmm.filter(F.col("kind") == "pair").select(F.lit("sbmm").alias("strategy"), *fields)
     return e.unionByName(s)
 
 
@@ -58,7 +62,7 @@ def unmatched(decoded: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def unmatched_requests(spark: SparkSession, base: str) -> DataFrame:
-    return unmatched(inputs.decoded(spark, base), inputs.history(spark, base))
+    return unmatched(inputs.decoded_once(spark, base), inputs.history(spark, base))
 
 
 def strategy_comparison(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +71,7 @@ def strategy_comparison(spark: SparkSession, base: str) -> DataFrame:
     Each strategy runs once; its pairs (matched or dropped) and waiting rows go
     through one history join and one aggregation with conditional measures.
     """
-    decoded, history = inputs.decoded(spark, base), inputs.history(spark, base)
+    decoded, history = inputs.decoded_once(spark, base), inputs.history(spark, base)
     eomm, sbmm = both_strategies(decoded, history)
     rows = eomm.select(F.lit("eomm").alias("strategy"),
                        F.when(F.col("matched"), F.lit("pair")).otherwise(F.lit("dropped")).alias("kind"),
@@ -96,7 +100,7 @@ def strategy_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 def self_matches(spark: SparkSession, base: str) -> DataFrame:
     """Matches where a player meets itself, per strategy and band, with the most frequent one."""
-    m = strategy_matches(inputs.decoded(spark, base), inputs.history(spark, base))
+    m = strategy_matches(inputs.decoded_once(spark, base), inputs.history(spark, base))
     per_id = (m.withColumn("_self", F.col("id1") == F.col("id2"))
               .groupBy("strategy", "bucket", F.when(F.col("_self"), F.col("id1")).alias("_sid"))
               .agg(F.count(F.lit(1)).alias("n")))
@@ -124,7 +128,7 @@ def bucket_engagement_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_gap_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile rating gap per strategy and band."""
-    m = strategy_matches(inputs.decoded(spark, base), inputs.history(spark, base))
+    m = strategy_matches(inputs.decoded_once(spark, base), inputs.history(spark, base))
     q = F.percentile_approx(F.abs(F.col("mmr1") - F.col("mmr2")).cast("double"), [0.5, 0.9], accuracy)
     return (m.groupBy("strategy", "bucket").agg(F.count(F.lit(1)).alias("matches"), q.alias("_q"))
             .select("strategy", "bucket", "matches", F.col("_q")[0].alias("p50_gap"), F.col("_q")[1].alias("p90_gap")))
@@ -132,7 +136,7 @@ def approx_gap_quantiles(spark: SparkSession, base: str, accuracy: int = 10000)
 
 def pool_wait_by_bucket(spark: SparkSession, base: str) -> DataFrame:
     """How long matched players waited: from their request to the request completing the match."""
-    m = strategy_matches(inputs.decoded(spark, base), inputs.history(spark, base))
+    m = strategy_matches(inputs.decoded_once(spark, base), inputs.history(spark, base))
     done = F.when(F.col("seq1") > F.col("seq2"), F.col("enqueued_at1")).otherwise(F.col("enqueued_at2"))
     waits = m.select("strategy", "bucket", done.cast("double").alias("_done"),
                      F.explode(F.array(F.col("enqueued_at1").cast("double"),
@@ -143,6 +147,16 @@ def pool_wait_by_bucket(spark: SparkSession, base: str) -> DataFrame:
                  F.max(w).alias("max_wait_seconds")))
 
 
+def cross_region_report(spark: SparkSession, base: str) -> DataFrame:
+    """Which regions meet when matching ignores region: matches and mean rating gap per strategy and pair of regions."""
+    m = strategy_matches(inputs.decoded_once(spark, base), inputs.history(spark, base), ["region1", "region2", "mmr1", "mmr2"])
+    own, met = clean_region(F.col("region1")), clean_region(F.col("region2"))
+    return (m.select("strategy", F.least(own, met).alias("region_a"), F.greatest(own, met).alias("region_b"),
+                     F.abs(F.col("mmr1") - F.col("mmr2")).alias("gap"))
+            .groupBy("strategy", "region_a", "region_b")
+            .agg(F.count(F.lit(1)).alias("matches"), F.avg("gap").alias("avg_gap")))
+
+
 # ---- records and messages ---------------------------------------------------------------
 
 def match_records(spark: SparkSession, base: str) -> DataFrame:

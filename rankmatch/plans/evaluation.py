@@ -151,8 +151,8 @@ def match_throughput(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("match_throughput_per_sec", _throughput()))
 
 
-def run_report(matches: DataFrame, sends: DataFrame, history: DataFrame) -> DataFrame:
-    """All run metrics. The scored logs are exploded once into the two churn values
+def run_metrics(matches: DataFrame, sends: DataFrame, history: DataFrame) -> DataFrame:
+    """All run metrics, the mean wait null in runs without any. The scored logs are exploded once into the two churn values
     of each match, so gap, churn and throughput come from a single aggregation;
     the wait means are joined per run."""
     scored = score_logged(matches, history)
@@ -172,10 +172,16 @@ def run_report(matches: DataFrame, sends: DataFrame, history: DataFrame) -> Data
     out = per_run.join(waits, RUN, "left")
     return out.select(*RUN, "total_matches", "avg_mmr_discrepancy", "std_mmr_discrepancy",
                       "avg_churn_likelihood", "std_churn_likelihood",
-                      F.coalesce("_avg_wait", F.lit(0.0)).alias("avg_latency_per_player"),
+                      F.col("_avg_wait").alias("avg_latency_per_player"),
                       _throughput().alias("match_throughput_per_sec"))
 
 
+def run_report(matches: DataFrame, sends: DataFrame, history: DataFrame) -> DataFrame:
+    """All run metrics, the mean wait 0 in runs without any."""
+    metrics = run_metrics(matches, sends, history)
+    return metrics.withColumn("avg_latency_per_player", F.coalesce("avg_latency_per_player", F.lit(0.0)))
+
+
 def run_evaluation_report(spark: SparkSession, base: str) -> DataFrame:
     """Per run: matches, gap and churn statistics, mean wait and throughput."""
     return run_report(inputs.matches_logged(spark, base), inputs.sends_logged(spark, base),
@@ -193,6 +199,59 @@ def run_metric_series(spark: SparkSession, base: str) -> DataFrame:
     return long.select("trial", "strategy", "metric", "num_players", "value")
 
 
+def strategy_effect_report(spark: SparkSession, base: str) -> DataFrame:
+    """How far engagement matching moves each run metric against skill matching.
+
+    Compares runs of equal trial and population size in which both strategies have a
+    value; all six metrics are listed, also without any such pair.
+    """
+    runs = run_metrics(inputs.matches_logged(spark, base), inputs.sends_logged(spark, base), inputs.history(spark, base))
+    value = lambda strategy: F.max(F.when(F.col("strategy") == strategy, F.col("value")))
+    pairs = (runs.unpivot([*RUN], SERIES, "metric", "value").groupBy("trial", "num_players", "metric")
+             .agg(value("eomm").alias("eomm"), value("sbmm").alias("sbmm")).where("eomm is not null and sbmm is not null"))
+    difference = F.col("eomm") - F.col("sbmm")
+    effects = pairs.groupBy("metric").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("eomm").alias("eomm_mean"), F.avg("sbmm").alias("sbmm_mean"),
+        F.avg(difference).alias("mean_difference"), F.stddev_samp(difference).alias("stddev_difference"))
+    metrics = spark.createDataFrame([(m,) for m in SERIES], "metric string")
+    return (metrics.join(effects, "metric", "left")
+            .withColumn("pairs", F.coalesce("pairs", F.lit(0).cast("bigint"))))
+
+
+def churn_exposure(matches: DataFrame, sends: DataFrame, history: DataFrame) -> DataFrame:
+    """Per player: matches, opponents, mean gap, mean and highest expected churn, and mean wait.
+
+    Repeated log rows count in the means, but a match and an opponent count once. One player
+    may be in a large share of all matches: rows are first brought together by player
+    and match, or player and opponent, so many tasks share that player's, and what
+    is added up per player afterwards are sums of whole tasks.
+    """
+    def sides(logged: DataFrame, *columns: str) -> DataFrame:
+        player = lambda own, other: F.struct(F.col(f"id{own}").alias("player_id"), F.col(f"id{other}").alias("opponent"),
+                                             *[F.col(f"{c}{own}").alias(c) for c in columns])
+        both = logged.withColumn("_side", F.explode(F.array(player(1, 2), player(2, 1))))
+        return both.select("*", "_side.*").drop("_side").where("player_id is not null")
+
+    seen = sides(score_logged(matches, history), "churn")
+    per_match = seen.groupBy("player_id", *RUN, "match_id").agg(
+        *[f(c).alias(f"{c}_{name}") for c in ("gap", "churn") for name, f in (("sum", F.sum), ("n", F.count))],
+        F.max("churn").alias("max_churn"))
+    mean = lambda c: (F.sum(f"{c}_sum") / F.sum(f"{c}_n")).alias(f"avg_{c}")
+    scores = per_match.groupBy("player_id").agg(F.count(F.lit(1)).alias("matches"), mean("gap"), mean("churn"),
+                                                F.max("max_churn").alias("max_churn"))
+    opponents = (sides(matches).where("opponent != player_id").groupBy("player_id", "opponent").agg(F.lit(1).alias("_one"))
+                 .groupBy("player_id").agg(F.count("_one").alias("opponents")))
+    waits = wait_times(matches, sends).groupBy("player_id").agg(F.avg("wait_seconds").alias("avg_wait_seconds"))
+    return (scores.join(opponents, "player_id", "left").join(waits, "player_id", "left")
+            .select("player_id", "matches", F.coalesce("opponents", F.lit(0).cast("bigint")).alias("opponents"),
+                    "avg_gap", "avg_churn", "max_churn", "avg_wait_seconds"))
+
+
+def player_churn_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """What the logged matches did to each player, to find those likely to quit."""
+    return churn_exposure(inputs.matches_logged(spark, base), inputs.sends_logged(spark, base), inputs.history(spark, base))
+
+
 def wait_by_bucket(spark: SparkSession, base: str) -> DataFrame:
     """Per run and rating band of the waiting player: count, mean and longest wait."""
     w = wait_times(inputs.matches_logged(spark, base), inputs.sends_logged(spark, base))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.decode import decoded_requests, rejected_messages
+from ..session import materialize
 from ..sources.history import first_offered
 from ..sources.logs import scan_matches, scan_sends
 from ..sources.tables import read_table
@@ -19,6 +20,11 @@ def decoded(spark: SparkSession, base: str) -> DataFrame:
     return decoded_requests(queue(spark, base))
 
 
+def decoded_once(spark: SparkSession, base: str) -> DataFrame:
+    """The same, written to the shared folder, for jobs that read the requests several times."""
+    return materialize(decoded(spark, base))
+
+
 def rejects(spark: SparkSession, base: str) -> DataFrame:
     return rejected_messages(queue(spark, base))
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from ..functions.buckets import DEFAULT_BANDS, lower_cut_table, utc_floor
 from ..functions.scoring import WIN, churn_likelihood
-from ..operators.decode import DECODED_COLUMNS
+from ..operators.decode import DECODED_COLUMNS, decode_messages
 from ..operators.validate import is_open_case, route_accepted, scan_posts, validate_posts
 from ..sources.history import conflicts, first_offered, load_history, loaded_history
 from ..sources.tables import read_table
-from ..session import job_dir, run_dir
+from ..session import job_dir, materialize, run_dir
 from . import inputs
 
 # ---- queue -----------------------------------------------------------------------------
@@ -25,8 +25,12 @@ def player_decode(spark: SparkSession, base: str, out_root: str | None = None) -
     and position (by default in a new folder under the shared folder).
     """
     root = out_root or run_dir(spark, "player_decode", base)
-    inputs.rejects(spark, base).write.parquet(f"{root}/rejects")
-    return inputs.decoded(spark, base).select(*DECODED_COLUMNS)
+    read = materialize(decode_messages(inputs.queue(spark, base))
+                       .select(*DECODED_COLUMNS, "msg_offset", "reason", F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"))
+                       .dropDuplicates(["seq"]))
+    (read.where("reason is not null").select("seq", "msg_partition", "msg_offset", "reason", "payload", "enqueued_at")
+     .write.parquet(f"{root}/rejects"))
+    return read.where("reason is null").select(*DECODED_COLUMNS)
 
 
 def rating_buckets(spark: SparkSession, base: str) -> DataFrame:

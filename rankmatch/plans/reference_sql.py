@@ -454,7 +454,46 @@ SELECT {_RUN}, f.field AS field, count(*) FILTER (known) AS compared,
        count(*) FILTER (known AND coalesce(f.logged, 0) <> coalesce(f.now, 0)) AS differing
 FROM pairs GROUP BY ALL"""
 
+PLAYER_CHURN_EXPOSURE = f"""WITH {LOGGED_SCORES_CTES},
+s AS (SELECT id1 AS player_id, id2 AS other, churn1 AS churn, * FROM scored UNION ALL BY NAME
+      SELECT id2 AS player_id, id1 AS other, churn2 AS churn, * FROM scored),
+w AS (SELECT player_id, avg(wait_seconds) AS avg_wait_seconds FROM waits GROUP BY ALL)
+SELECT s.player_id, count(DISTINCT (trial, strategy, num_players, match_id)) AS matches,
+       count(DISTINCT other) FILTER (WHERE other <> s.player_id) AS opponents, avg(gap) AS avg_gap, avg(churn) AS avg_churn,
+       max(churn) AS max_churn, any_value(avg_wait_seconds) AS avg_wait_seconds
+FROM s LEFT JOIN w ON w.player_id = s.player_id WHERE s.player_id IS NOT NULL GROUP BY s.player_id"""
+
+STRATEGY_EFFECT_REPORT = f"""WITH r AS ({RUN_EVALUATION_REPORT}),
+waited AS (SELECT DISTINCT trial, strategy, num_players FROM ({PLAYER_WAIT_TIMES})),
+v AS (SELECT r.* REPLACE (CASE WHEN waited.trial IS NOT NULL THEN avg_latency_per_player END AS avg_latency_per_player)
+      FROM r LEFT JOIN waited USING (trial, strategy, num_players)),
+l AS (SELECT trial, strategy, num_players, metric, value FROM v
+      UNPIVOT INCLUDE NULLS (value FOR metric IN (avg_latency_per_player, match_throughput_per_sec, avg_mmr_discrepancy,
+                                                  std_mmr_discrepancy, avg_churn_likelihood, std_churn_likelihood))),
+p AS (SELECT e.metric, e.value AS e, s.value AS s FROM l e JOIN l s USING (trial, num_players, metric)
+      WHERE e.strategy = 'eomm' AND s.strategy = 'sbmm' AND e.value IS NOT NULL AND s.value IS NOT NULL),
+names AS (SELECT unnest(['avg_latency_per_player', 'match_throughput_per_sec', 'avg_mmr_discrepancy',
+                         'std_mmr_discrepancy', 'avg_churn_likelihood', 'std_churn_likelihood']) AS metric)
+SELECT metric, count(e) AS pairs, avg(e) AS eomm_mean, avg(s) AS sbmm_mean, avg(e - s) AS mean_difference,
+       stddev_samp(e - s) AS stddev_difference
+FROM names LEFT JOIN p USING (metric) GROUP BY metric"""
+
+# A pair is made when its second request is created.
+MATCHER_METRICS = f"""WITH {ARRIVAL_PAIR_CTES},
+r AS (SELECT bucket, date_trunc('minute', enqueued_at) AS minute, count(*) AS requests FROM decoded GROUP BY ALL),
+p AS (SELECT *, date_trunc('minute', enqueued_at2) AS minute, churn1 + churn2 AS weight, churn1 + churn2 > 1e-9 AS matched,
+             (epoch_us(enqueued_at2) - epoch_us(enqueued_at1)) / 2e6 AS wait FROM scored),
+m AS (SELECT bucket, minute, count(*) FILTER (WHERE matched) AS matches, count(*) FILTER (WHERE NOT matched) AS dropped_pairs,
+             avg(abs(mmr1 - mmr2)) FILTER (WHERE matched) AS avg_gap, avg(weight) FILTER (WHERE matched) AS avg_weight,
+             avg(wait) FILTER (WHERE matched) AS avg_wait_seconds FROM p GROUP BY ALL)
+SELECT bucket, minute, requests, coalesce(matches, 0) AS matches, coalesce(dropped_pairs, 0) AS dropped_pairs,
+       avg_gap, avg_weight, avg_wait_seconds
+FROM r LEFT JOIN m USING (bucket, minute)"""
+
 BY_QUERY = {
+    "player_churn_exposure": PLAYER_CHURN_EXPOSURE,
+    "strategy_effect_report": STRATEGY_EFFECT_REPORT,
+    "matcher_metrics_stream": MATCHER_METRICS,
     "history_drift": HISTORY_DRIFT,
     "player_decode": PLAYER_DECODE,
     "player_enrichment": PLAYER_ENRICHMENT,

@@ -17,10 +17,11 @@ from . import inputs
 KEYS = ["bucket"]
 
 
-def skill_outcome(decoded: DataFrame, keys: list[str] = KEYS, limit: int = SKILL_LIMIT) -> DataFrame:
+def skill_outcome(decoded: DataFrame, keys: list[str] = KEYS, limit: int = SKILL_LIMIT,
+                  materialized: bool = False) -> DataFrame:
     """Skill rule per group: 'pair' rows with a stable match id and 'wait' rows for
     requests still waiting at the end."""
-    swept = skill_sweep(materialize(decoded), keys, limit)
+    swept = skill_sweep(decoded if materialized else materialize(decoded), keys, limit)
     return swept.withColumns({
         "gap": F.col("mmr2") - F.col("mmr1"),
         "match_id": F.when(F.col("kind") == "pair",
@@ -61,10 +62,10 @@ def region_keyed_skill_matches(spark: SparkSession, base: str) -> DataFrame:
 
 def skill_threshold_sweep(spark: SparkSession, base: str, limits=(50, 100, 200)) -> DataFrame:
     """The skill rule at several rating limits: matches, players left waiting, gaps."""
-    decoded = inputs.decoded(spark, base)
+    decoded = inputs.decoded_once(spark, base)
     parts = []
     for limit in limits:
-        o = skill_outcome(decoded, KEYS, limit)
+        o = skill_outcome(decoded, KEYS, limit, materialized=True)
         parts.append(o.select(F.lit(limit).cast("int").alias("limit_points"), "kind", "gap"))
     out = parts[0]
     for p in parts[1:]:

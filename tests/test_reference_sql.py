@@ -38,6 +38,8 @@ JOBS = {
     "latency_stats": evaluation.latency_stats,
     "logged_match_scores": evaluation.logged_match_scores,
     "churn_stats": evaluation.churn_stats,
+    "player_churn_exposure": evaluation.player_churn_exposure,
+    "strategy_effect_report": evaluation.strategy_effect_report,
     "run_evaluation_report": evaluation.run_evaluation_report,
     "match_log_enrichment": evaluation.match_log_enrichment,
     "wait_by_bucket": evaluation.wait_by_bucket,

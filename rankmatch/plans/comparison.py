@@ -15,6 +15,7 @@ from ..functions.scoring import EVALUATOR, add_pair_churn, side
 from ..operators.enrich import attach_history
 from ..operators.pools import arrival_pools
 from ..operators.records import as_records, encode_records
+from ..operators.strategies import Strategy, neighbours_within_regions, run_strategy, strategy_pairs
 from ..session import run_dir, ship_package
 from . import inputs
 from .engagement import engagement_pairs, unmatched_engagement
@@ -217,6 +218,13 @@ def apply_strategy(pooled: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame]
             .mapInPandas(run, schema))
 
 
+def strategy_over_table(decoded: DataFrame, strategy: Strategy = neighbours_within_regions, pool_size: int = 8) -> DataFrame:
+    """The matches a strategy makes of a table of requests when whoever it leaves over waits for
+    the band's next full pool, as in the running matcher."""
+    pools = arrival_pools(decoded, ["bucket"], pool_size).where("not partial")
+    return strategy_pairs(run_strategy(pools, strategy))
+
+
 def custom_strategy_apply(spark: SparkSession, base: str, pool_size: int = 8,
                           fn: Callable[[pd.DataFrame], pd.DataFrame] = closest_rating_pairs) -> DataFrame:
     """A user-supplied pairing function applied to every pool of waiting requests."""

@@ -37,3 +37,9 @@ def test_wait_join_is_keyed_by_player(spark, data):
     plan = physical_plan(evaluation.player_wait_times(spark, data))
     joins = [line for line in plan.split("\n") if "Join" in line and "Inner" in line]
     assert joins and all("_pid" in line for line in joins)
+
+
+def test_matches_of_one_player_are_counted_by_many_tasks(spark, data):
+    plan = physical_plan(evaluation.player_churn_exposure(spark, data))
+    spread = [line for line in plan.split("\n") if "hashpartitioning(player_id" in line]
+    assert any("match_id" in line for line in spread) and any("opponent" in line for line in spread)

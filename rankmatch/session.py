@@ -79,6 +79,12 @@ def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.buckets import utc_day
-from ..session import materialize
+from ..session import materialize, remove_own
 
 INDEX = "day date, version string"
 
@@ -70,7 +70,6 @@ class RunningSums:
         written by an earlier run of the job stay.
         """
         for path in self._written - current - self._before:
-            old = spark._jvm.org.apache.hadoop.fs.Path(path)
-            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+            remove_own(spark, path)
             self._written.discard(path)
         self._before = current

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import shared_dir, ship_package
+from ..session import remove_own, shared_dir, ship_package
 
 # Bytes of text handled at once inside a task. Arrays derived from a slice are
 # many times larger than its text, so this bounds a Python worker's memory; a
@@ -25,18 +26,36 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet to a new folder under the cluster's shared folder.
+def new_folder(spark: SparkSession) -> str:
+    """Path of a folder that doesn't exist yet, under the cluster's shared folder."""
+    return f"{shared_dir(spark)}/rankmatch-llm/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, path: str | None = None) -> DataFrame:
+    """``df`` written once as Parquet, by default to a new folder under the cluster's shared folder.
 
     Used where several branches read a costly result: the work runs once, and a
     lost executor re-reads the table.
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark)}/rankmatch-llm/{uuid.uuid4().hex}"
+    path = path or new_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``written`` for tables that only the ``with`` block needs: they are removed at its end.
+
+    What leaves the block must not read them, so write it outside of them first.
+    """
+    folder = new_folder(spark)
+    try:
+        yield lambda df: written(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove_own(spark, folder)
+
+
 def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package available to the Python workers."""
     ship_package(df.sparkSession)

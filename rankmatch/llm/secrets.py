@@ -9,6 +9,8 @@ string is reported when the log-likelihood ratio of the two exceeds a threshold.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -91,12 +93,13 @@ def likelihood_ratio(string: str, model: np.ndarray) -> float:
 
 def secret_spans(text: str | None, model: np.ndarray, threshold: float = THRESHOLD) -> list[tuple[int, int, int]]:
     """Start, kind and end of every secret, in order; random strings only where no pattern matches."""
-    known = known_forms(text or "")
+    known = sorted(known_forms(text or ""))
+    starts, ends = [k[0] for k in known], list(accumulate((k[2] for k in known), max))
     found = [(start, kind, end) for start, kind, end, _ in known]
     for m in CANDIDATE.finditer(text or ""):
-        if all(m.end() <= start or end <= m.start() for start, _, end, _ in known):
-            if likelihood_ratio(m[0], model) > threshold:
-                found.append((m.start(), 3, m.end()))
+        before = bisect_left(starts, m.end())  # known forms that begin before this string ends
+        if not (before and ends[before - 1] > m.start()) and likelihood_ratio(m[0], model) > threshold:
+            found.append((m.start(), 3, m.end()))
     return sorted(found)
 
 

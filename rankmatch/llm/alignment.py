@@ -28,8 +28,9 @@ from .common import batch, map_arrow, read, slices, written
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Characters of a chunk; longer documents are cut, and this many fragments are joined at once.
 CHUNK, FAN_IN = 1 << 18, 16
-# Both vocabularies end a token before a space that follows a visible character.
-CUT = re.compile(r"(?<=\S) ")
+# Both vocabularies end a token before a space that follows a visible character. A space that ends
+# the text is no such place: nothing would be left to encode after it.
+CUT = re.compile(r"(?<=\S) (?!\Z)")
 # Words that a worker remembers, and words encoded as one text.
 REMEMBERED, TOGETHER = 1 << 19, 512
 # Token ids have this many bits at most; a pair is one id above the other.
@@ -169,7 +170,7 @@ class Vocabularies:
 
     def learn(self, words: list[str]) -> None:
         """Remembers new words. Many are encoded as one text, which saves most of the calls' time."""
-        odd = [w for w in words if not w or w[-1].isspace()]
+        odd = [w for w in words if w[-1].isspace()]
         usual = list(set(words).difference(odd))
         parts = [[w] for w in odd] + [usual[k:k + TOGETHER] for k in range(0, len(usual), TOGETHER)]
         streams = self.streams([" ".join(part) for part in parts])

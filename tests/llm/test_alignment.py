@@ -67,6 +67,14 @@ def test_equals_whole_texts_encoded_one_by_one(spark, files):
     assert align(df.limit(0), *files).count() == 0
 
 
+def test_a_single_space_at_the_end_is_encoded_too(spark, files):
+    docs = list(enumerate(["ends in a space ", "x ", "two  ", "a line\n "]))
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    for chunk in (1 << 18, 2):  # also as the last of several chunks
+        found = sorted(tuple(r) for r in align(df, *files, chunk=chunk).collect())
+        assert found == by_hand(docs, files) and all(r[1] for r in found)
+
+
 def plain(f):
     return [x.tolist() if isinstance(x, np.ndarray) else x for x in f]
 

@@ -4,6 +4,10 @@ A strategy is a function that gets the waiting players and returns pairs of them
 is called for one full pool after the other, with the players it left over before, so
 the pools of a band are one sequence of calls. One task runs it, reads
 the band as it goes, and holds no more than the pool and those left over.
+
+If a strategy says that it is ``region_by_region``, each region of a band is a sequence of
+its own. Regions then run side by side, and a player left over in one isn't looked at
+again for each pool that brings players of other regions only.
 """
 
 from __future__ import annotations
@@ -40,6 +44,16 @@ _ARROW = pa.schema([("bucket", pa.int32()), ("pool_id", pa.int64())] + [
 ROWS_AT_ONCE = 10_000
 
 
+def region_by_region(strategy: Strategy) -> Strategy:
+    """Marks a strategy whose pairs in a region depend on the players of that region alone.
+
+    It is then called with the players of one region at a time, and only when a pool adds some there.
+    """
+    strategy.region_by_region = True
+    return strategy
+
+
+@region_by_region
 def neighbours_within_regions(players: list[Player]) -> Iterator[tuple[Player, Player]]:
     """Example strategy: in each region, players in order of rating are paired with the next."""
     region = lambda p: (p.region is not None, p.region or "")
@@ -63,6 +77,8 @@ def run_strategy(pools: DataFrame, strategy: Strategy, left_over: DataFrame | No
     ``pools`` are full pools (``bucket, pool_id`` and the fields of a player), ``left_over`` the
     players left in each band before them. Players left at the end have nulls for the pool and the second player.
     """
+    apart = ["bucket", "region"] if getattr(strategy, "region_by_region", False) else ["bucket"]
+    at = Player._fields.index("region")
     ship_package(pools.sparkSession)
     rows = pools.select("bucket", "pool_id", *Player._fields)
     if left_over is not None:  # those left earlier come first, in no pool
@@ -71,7 +87,7 @@ def run_strategy(pools: DataFrame, strategy: Strategy, left_over: DataFrame | No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: list[tuple] = []
         nobody = (None,) * len(Player._fields)
-        bucket = pool = None
+        bucket = group = pool = None
         waiting: dict[int, Player] = {}
 
         def close_pool() -> None:
@@ -85,12 +101,13 @@ def run_strategy(pools: DataFrame, strategy: Strategy, left_over: DataFrame | No
 
         for batch in batches:
             for own_bucket, own_pool, *fields in zip(*[c.to_pylist() for c in batch.columns]):
-                if (own_bucket, own_pool) != (bucket, pool):
+                own_group = (own_bucket, fields[at]) if len(apart) > 1 else own_bucket
+                if own_pool != pool or own_group != group:
                     close_pool()
-                    if own_bucket != bucket:
+                    if own_group != group:
                         done.extend((bucket, None, *p, *nobody) for p in waiting.values())
                         waiting.clear()
-                    bucket, pool = own_bucket, own_pool
+                    bucket, group, pool = own_bucket, own_group, own_pool
                     if len(done) >= ROWS_AT_ONCE:
                         yield handed_back()
                 player = Player(*fields)
@@ -99,7 +116,7 @@ def run_strategy(pools: DataFrame, strategy: Strategy, left_over: DataFrame | No
         done.extend((bucket, None, *p, *nobody) for p in waiting.values())
         yield handed_back()
 
-    in_turn = rows.repartition("bucket").sortWithinPartitions("bucket", F.asc_nulls_first("pool_id"), "seq")
+    in_turn = rows.repartition(*apart).sortWithinPartitions(*apart, F.asc_nulls_first("pool_id"), "seq")
     return in_turn.mapInArrow(run, OUTCOME)
 
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from rankmatch.operators.strategies import Player, neighbours_within_regions, pairs_of
+from rankmatch.operators.strategies import LEFT_OVER, Player, neighbours_within_regions, pairs_of, region_by_region, run_strategy
 from rankmatch.plans import comparison, inputs
 from rankmatch.plans.reference_sql import MATCHER_METRICS
 from rankmatch.streaming import jobs, matchers
@@ -94,3 +94,19 @@ def test_strategy_must_pair_waiting_players():
     assert pairs_of(lambda players: [tuple(players)], waiting) == [(a, b)] and not waiting
     with pytest.raises(ValueError, match="request 1"):
         pairs_of(lambda players: [(a, a)], {1: a, 2: b})
+
+
+def test_region_by_region_strategy_gets_one_region_at_a_time(spark):
+    @region_by_region
+    def single_region(players):
+        assert len({p.region for p in players}) == 1
+        return neighbours_within_regions(players)
+
+    regions = ["EU", None, "NA", "EU", "odd", None, "EU", "NA"]
+    pools = spark.createDataFrame([(b, i // 4, 8 * b + i, i, 1500 + i, r) for b in (4, 5) for i, r in enumerate(regions)],
+                                  "bucket int, pool_id bigint, seq bigint, id int, mmr int, region string")
+    whole = run_strategy(pools, lambda players: neighbours_within_regions(players))
+    assert sorted(map(str, run_strategy(pools, single_region).collect())) == sorted(map(str, whole.collect()))
+    before = spark.createDataFrame([(5, 1, 9, 1400, "odd")], LEFT_OVER)
+    pairs = run_strategy(pools, single_region, before).where("region1 = 'odd' and seq2 is not null").collect()
+    assert [(r.bucket, r.pool_id, r.seq1, r.seq2) for r in pairs] == [(5, 1, 1, 44)]

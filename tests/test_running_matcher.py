@@ -5,12 +5,15 @@ import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rankmatch.operators.strategies import LEFT_OVER, Player, neighbours_within_regions, pairs_of, region_by_region, run_strategy
 from rankmatch.plans import comparison, inputs
 from rankmatch.plans.reference_sql import MATCHER_METRICS
+from rankmatch.sources.history import HISTORY_TABLE
 from rankmatch.streaming import jobs, matchers
-from rankmatch.streaming.publish import published
+from rankmatch.streaming.matchers import with_history
+from rankmatch.streaming.publish import publish, published
 
 from .compare import assert_same, duck, rows_of
 from .test_streams import reveal, rows, split_copy
@@ -110,3 +113,30 @@ def test_region_by_region_strategy_gets_one_region_at_a_time(spark):
     before = spark.createDataFrame([(5, 1, 9, 1400, "odd")], LEFT_OVER)
     pairs = run_strategy(pools, single_region, before).where("region1 = 'odd' and seq2 is not null").collect()
     assert [(r.bucket, r.pool_id, r.seq1, r.seq2) for r in pairs] == [(5, 1, 1, 44)]
+
+
+@pytest.fixture
+def plain_joins(spark):
+    """No broadcasts and no splitting of large groups by Spark's own choice."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_requests_of_one_player_meet_history_in_several_tasks(spark, plain_joins):
+    members = spark.range(1000).selectExpr("id as seq", "500 as id")
+    history = spark.createDataFrame([(500, 3, 1, 0, 1, 2)], HISTORY_TABLE)
+    found = with_history(members, lambda players: history).withColumn("task", F.spark_partition_id())
+    assert found.where("has_history and win_count = 3").count() == 1000
+    assert found.select("task").distinct().count() > 1
+
+
+def test_published_rows_of_one_batch_are_read_in_several_tasks(spark, plain_joins):
+    root = tempfile.mkdtemp(prefix="rankmatch-published-")
+    publish(spark, root, 0, lambda: {"numbers": spark.range(1000, numPartitions=4)})
+    found = published(spark, root, "numbers", "id bigint").withColumn("task", F.spark_partition_id())
+    assert found.count() == 1000 and found.select("task").distinct().count() > 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,11 +180,22 @@ def match_json_encoding(spark: SparkSession, base: str, sink: str | None = None)
 PAIR_SCHEMA = "bucket int, pool_id bigint, seq1 bigint, seq2 bigint, id1 int, id2 int, mmr1 int, mmr2 int"
 
 
-def closest_rating_pairs(pool: pd.DataFrame) -> pd.DataFrame:
-    """Example pairing function: sort a pool by rating and pair neighbours."""
-    p = pool.sort_values(["mmr", "seq"]).reset_index(drop=True)
-    n = len(p) - len(p) % 2
-    a, b = p.iloc[0:n:2].reset_index(drop=True), p.iloc[1:n:2].reset_index(drop=True)
+def many_pools(fn: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Marks a pairing function that takes many whole pools in one table, and pairs players within each.
+
+    One call then serves thousands of pools; other functions are called for every pool.
+    """
+    fn.many_pools = True
+    return fn
+
+
+@many_pools
+def closest_rating_pairs(pools: pd.DataFrame) -> pd.DataFrame:
+    """Example pairing function: sort each pool by rating and pair neighbours."""
+    own = ["bucket", "pool_id"]
+    p = pools.sort_values([*own, "mmr", "seq"], ignore_index=True)
+    second = np.flatnonzero(p.groupby(own, sort=False, dropna=False).cumcount() % 2)
+    a, b = (p.iloc[at].reset_index(drop=True) for at in (second - 1, second))
     return pd.DataFrame({"bucket": a["bucket"], "pool_id": a["pool_id"], "seq1": a["seq"], "seq2": b["seq"],
                          "id1": a["id"], "id2": b["id"], "mmr1": a["mmr"], "mmr2": b["mmr"]})
 
@@ -208,7 +220,10 @@ def apply_strategy(pooled: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame]
             number = rows.groupby(own, sort=False, dropna=False).ngroup()
             whole = number != number.iloc[-1]
             held = rows[~whole]
-            pairs = [p for _, one in rows[whole].groupby(number[whole], sort=False) if len(p := fn(one))]
+            if getattr(fn, "many_pools", False):
+                pairs = [fn(rows[whole])] if whole.any() else []
+            else:
+                pairs = [p for _, one in rows[whole].groupby(number[whole], sort=False) if len(p := fn(one))]
             if pairs:
                 yield pd.concat(pairs, ignore_index=True)
         if held is not None:

@@ -3,6 +3,7 @@ the laws every matching must keep."""
 
 from collections import defaultdict
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rankmatch.operators.skill import skill_sweep
@@ -276,3 +277,10 @@ def test_custom_strategy_with_pools_cut_by_batches(spark, odd_dir):
     finally:
         spark.conf.set(setting, before)
     assert len(cut) == len(whole) and set(cut) == whole
+
+
+def test_example_pairing_keeps_to_each_pool(spark, odd_dir):
+    pools = pd.DataFrame({"bucket": 5, "pool_id": [1, 0, 0, 1, 0], "seq": range(5), "id": 7, "mmr": [1500, 1501, 1500, 1502, 1499]})
+    assert comparison.closest_rating_pairs(pools)[["pool_id", "seq1", "seq2"]].values.tolist() == [[0, 4, 2], [1, 0, 3]]
+    one_by_one = comparison.custom_strategy_apply(spark, odd_dir, fn=lambda pool: comparison.closest_rating_pairs(pool))
+    assert sorted(map(tuple, one_by_one.collect())) == sorted(map(tuple, comparison.custom_strategy_apply(spark, odd_dir).collect()))

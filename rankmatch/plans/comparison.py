@@ -169,9 +169,13 @@ def match_records(spark: SparkSession, base: str) -> DataFrame:
 
 def match_json_encoding(spark: SparkSession, base: str, sink: str | None = None) -> DataFrame:
     """Match records encoded as messages for the match topic, and appended to the match
-    sink: the folder ``sink``, by default a new one under the shared folder."""
-    out = encode_records(match_records(spark, base))
-    out.select("value").write.mode("append").text(sink or f"{run_dir(spark, 'match_sink', base)}/messages")
+    sink: the folder ``sink``, by default a new one under the shared folder.
+
+    The records are written once, so that both the sink and the result come from the same matching."""
+    root, records = run_dir(spark, "match_sink", base), match_records(spark, base)
+    records.write.parquet(f"{root}/records")
+    out = encode_records(spark.read.schema(records.schema).parquet(f"{root}/records"))
+    out.select("value").write.mode("append").text(sink or f"{root}/messages")
     return out
 
 

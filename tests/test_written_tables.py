@@ -36,6 +36,12 @@ def test_messages_reach_the_sink(spark, data, tmp_path):
     assert rows(spark.read.text(f"{tmp_path}/sink"), "value") == rows(out, "value") != []
 
 
+def test_messages_and_result_come_from_one_matching(spark, data, tmp_path):
+    out = comparison.match_json_encoding(spark, data, f"{tmp_path}/sink")
+    files = out.inputFiles()
+    assert files and all("/records/" in file for file in files)  # nothing is matched again
+
+
 def test_smallest_player_id(spark, tmp_path):
     """Made-up requests of the smallest id an int can hold."""
     payload = json.dumps({"id": str(-2**31), "mmr": 1500, "region": "EU"})

@@ -61,8 +61,11 @@ def region_keyed_skill_matches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def skill_threshold_sweep(spark: SparkSession, base: str, limits=(50, 100, 200)) -> DataFrame:
-    """The skill rule at several rating limits: matches, players left waiting, gaps."""
-    decoded = inputs.decoded_once(spark, base)
+    """The skill rule at several rating limits: matches, players left waiting, gaps.
+
+    Only what the rule goes by is kept of a request: it passes through several shuffles for each limit.
+    """
+    decoded = materialize(inputs.decoded(spark, base).select("bucket", "seq", "mmr"))
     parts = []
     for limit in limits:
         o = skill_outcome(decoded, KEYS, limit, materialized=True)

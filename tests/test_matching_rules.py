@@ -284,3 +284,9 @@ def test_example_pairing_keeps_to_each_pool(spark, odd_dir):
     assert comparison.closest_rating_pairs(pools)[["pool_id", "seq1", "seq2"]].values.tolist() == [[0, 4, 2], [1, 0, 3]]
     one_by_one = comparison.custom_strategy_apply(spark, odd_dir, fn=lambda pool: comparison.closest_rating_pairs(pool))
     assert sorted(map(tuple, one_by_one.collect())) == sorted(map(tuple, comparison.custom_strategy_apply(spark, odd_dir).collect()))
+
+
+def test_skill_rule_needs_ratings_and_order_only(spark, odd_dir):
+    requests = inputs.decoded_once(spark, odd_dir)
+    whole, narrow = (skill_sweep(r, ["bucket"]).select("kind", "seq1", "seq2") for r in (requests, requests.select("bucket", "seq", "mmr")))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, narrow.collect()))

@@ -279,14 +279,16 @@ def test_custom_strategy_with_pools_cut_by_batches(spark, odd_dir):
     assert len(cut) == len(whole) and set(cut) == whole
 
 
-def test_example_pairing_keeps_to_each_pool(spark, odd_dir):
+def test_example_pairing_keeps_to_each_pool(spark):
     pools = pd.DataFrame({"bucket": 5, "pool_id": [1, 0, 0, 1, 0], "seq": range(5), "id": 7, "mmr": [1500, 1501, 1500, 1502, 1499]})
     assert comparison.closest_rating_pairs(pools)[["pool_id", "seq1", "seq2"]].values.tolist() == [[0, 4, 2], [1, 0, 3]]
-    one_by_one = comparison.custom_strategy_apply(spark, odd_dir, fn=lambda pool: comparison.closest_rating_pairs(pool))
-    assert sorted(map(tuple, one_by_one.collect())) == sorted(map(tuple, comparison.custom_strategy_apply(spark, odd_dir).collect()))
+    many = spark.range(999).selectExpr("5 as bucket", "id div 8 as pool_id", "id as seq", "7 as id", "int(id * 37 % 101) as mmr")
+    at_once, one_by_one = (comparison.apply_strategy(many, fn, ["bucket"]).collect()
+                           for fn in (comparison.closest_rating_pairs, lambda pool: comparison.closest_rating_pairs(pool)))
+    assert sorted(at_once) == sorted(one_by_one) and len(at_once) == 499
 
 
-def test_skill_rule_needs_ratings_and_order_only(spark, odd_dir):
-    requests = inputs.decoded_once(spark, odd_dir)
+def test_skill_rule_needs_ratings_and_order_only(spark):
+    requests = spark.range(500).selectExpr("0 as bucket", "id as seq", "int(id * 37 % 1009) as mmr", "7 as id", "'EU' as region", "now() as enqueued_at")
     whole, narrow = (skill_sweep(r, ["bucket"]).select("kind", "seq1", "seq2") for r in (requests, requests.select("bucket", "seq", "mmr")))
-    assert sorted(map(str, whole.collect())) == sorted(map(str, narrow.collect()))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, narrow.collect())) != []

@@ -2,8 +2,8 @@
 
 Edges of a pool are taken from best to worst and kept when both ends are still
 free. A pool's edges are collected into one array (a pool of n members has
-n(n-1)/2 edges), sorted, and folded with ``aggregate``: the whole matching runs
-as a JVM expression per pool, with no Python and no iteration over the data.
+n(n-1)/2 edges), and a task matches the pools of a record batch side by side: each
+step takes the best edge left in every pool and drops the edges that meet it.
 
 ``graph_matching`` needs no such array. Whatever edge is the best of all edges at both of
 its ends is in the greedy matching too, so all of these are kept at once, their
@@ -12,37 +12,74 @@ neighbours dropped, and the rest goes through the same step again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, ship_package
 
 MAX, MIN = "max", "min"
 
 
-def _fold(edges_col):
-    """Greedy fold over an array of edge structs already sorted best first."""
-    def step(acc, x):
-        free = ~F.array_contains(acc["used"], x["seq1"]) & ~F.array_contains(acc["used"], x["seq2"])
-        taken = F.struct(F.concat(acc["used"], F.array(x["seq1"], x["seq2"])).alias("used"),
-                         F.concat(acc["kept"], F.array(x)).alias("kept"))
-        return F.when(free, taken).otherwise(acc)
+# Edges that are sorted and matched at once; a single larger pool is matched on its own.
+EDGES_AT_ONCE = 1 << 20
 
-    start = F.struct(F.array().cast("array<bigint>").alias("used"),
-                     F.filter(edges_col, lambda x: F.lit(False)).alias("kept"))
-    return F.aggregate(edges_col, start, step)["kept"]
 
+def rounded(value: Column, decimals: int) -> Column:
+    """``F.round`` of a double, at a fraction of its cost.
 
-def _ordered(items, objective: str, min_weight: float | None, decimals: int):
-    """The pool's edges in the objective's order, with the sign filter applied."""
-    keep = items
-    if objective == MAX and min_weight is not None:
-        keep = F.filter(items, lambda x: x["weight"] > F.lit(min_weight))
-    sign = -1.0 if objective == MAX else 1.0
-    keyed = F.transform(keep, lambda x: F.struct((F.lit(sign) * F.round(x["weight"], decimals)).alias("k"),
-                                                  x["seq1"].alias("seq1"), x["seq2"].alias("seq2"),
-                                                  x["e"].alias("e")))
-    return F.transform(F.sort_array(keyed), lambda x: x["e"])
+    ``F.round`` goes by a number's decimal digits, which only matter close to a half.
+    """
+    scaled = value * F.lit(10.0 ** decimals)
+    clear = (F.abs(scaled) < 2.0 ** 36) & (F.abs(scaled - F.rint(scaled)) < 0.4999)
+    return F.when(clear, F.rint(scaled) / F.lit(10.0 ** decimals)).otherwise(F.round(value, decimals))
+
+
+def _kept_edges(pool: np.ndarray, rank: np.ndarray, seq1: np.ndarray, seq2: np.ndarray) -> np.ndarray:
+    """Places of the edges that greedy matching keeps, lowest ``rank`` first, then ``seq1``, then ``seq2``."""
+    left, kept = np.lexsort((seq2, seq1, rank, pool)), []
+    while len(left):
+        own = pool[left]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        best = left[first]
+        kept.append(best)
+        met = np.repeat(best, np.diff(first, append=len(left)))
+        a, b, c, d = seq1[left], seq2[left], seq1[met], seq2[met]
+        left = left[(a != c) & (a != d) & (b != c) & (b != d)]
+    return np.concatenate(kept) if kept else np.empty(0, np.int64)
+
+
+def _match_fn(group_cols: list[str], fields: list[str], objectives: list[tuple[str, float | None]]):
+    """Matches the pools of record batches with columns ``group_cols`` and ``_items``, the edges."""
+    def match(pools: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        edges = pools.column("_items").flatten()
+        sizes = pools.column("_items").value_lengths().to_numpy(zero_copy_only=False)
+        pool = np.repeat(np.arange(len(sizes)), sizes)
+        numbers = {f: edges.field(f).to_numpy(zero_copy_only=False) for f in ("seq1", "seq2", "weight", "_rank")}
+        unknown = edges.field("weight").is_null().to_numpy(zero_copy_only=False)
+        for objective, min_weight in objectives:
+            rank = np.where(unknown, -np.inf, -numbers["_rank"] if objective == MAX else numbers["_rank"])
+            allowed = np.arange(len(pool))
+            if objective == MAX and min_weight is not None:  # Spark orders NaN above all numbers
+                allowed = np.flatnonzero(~unknown & ~(numbers["weight"] <= min_weight))
+            kept = allowed[_kept_edges(*(c[allowed] for c in (pool, rank, numbers["seq1"], numbers["seq2"])))]
+            groups = pa.array(pool[kept])
+            yield pa.RecordBatch.from_arrays(
+                [*(pools.column(c).take(groups) for c in group_cols), pa.array([objective] * len(kept), pa.string()),
+                 *(edges.field(f).take(pa.array(kept)) for f in fields)], names=[*group_cols, "objective", *fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("_items").value_lengths().to_numpy(zero_copy_only=False)
+            part = np.cumsum(sizes, dtype=np.int64) // EDGES_AT_ONCE
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            for a, b in zip(starts, [*starts[1:], len(sizes)]):
+                yield from match(batch.slice(a, b - a))
+
+    return run
 
 
 def greedy_matchings(edges: DataFrame, group_cols: list[str],
@@ -50,7 +87,7 @@ def greedy_matchings(edges: DataFrame, group_cols: list[str],
                      decimals: int = 9) -> DataFrame:
     """Kept edges of each pool under several objectives at once, tagged ``objective``.
 
-    Each pool's edges are collected once; every objective sorts and folds the
+    Each pool's edges are collected once; every objective sorts and matches the
     same array, so the edges are computed and shuffled a single time.
     Order: weight rounded to ``decimals`` places, descending for ``"max"`` and
     ascending for ``"min"``, then ``seq1``, then ``seq2``. Under ``"max"`` edges
@@ -59,16 +96,13 @@ def greedy_matchings(edges: DataFrame, group_cols: list[str],
     for objective, _ in objectives:
         if objective not in (MAX, MIN):
             raise ValueError(f"objective must be {MAX!r} or {MIN!r}")
-    carry = list(carry or [])
-    item = F.struct("seq1", "seq2", "weight", *carry)
-    pools = edges.groupBy(*group_cols).agg(
-        F.collect_list(F.struct(F.col("seq1"), F.col("seq2"), F.col("weight"), item.alias("e"))).alias("_items"))
-    tagged = F.array(*[F.struct(F.lit(o).alias("objective"),
-                                _fold(_ordered(F.col("_items"), o, mw, decimals)).alias("kept"))
-                       for o, mw in objectives])
-    return (pools.select(*group_cols, F.explode(tagged).alias("_o"))
-            .select(*group_cols, F.col("_o.objective").alias("objective"), F.explode("_o.kept").alias("_e"))
-            .select(*group_cols, "objective", "_e.seq1", "_e.seq2", "_e.weight", *[f"_e.{c}" for c in carry]))
+    fields = ["seq1", "seq2", "weight", *(carry or [])]
+    ship_package(edges.sparkSession)
+    edge = F.struct(*fields, rounded(F.col("weight"), decimals).alias("_rank"))
+    pools = edges.groupBy(*group_cols).agg(F.collect_list(edge).alias("_items"))
+    types = dict(edges.dtypes)
+    schema = ", ".join([*(f"`{c}` {types[c]}" for c in group_cols), "objective string", *(f"`{f}` {types[f]}" for f in fields)])
+    return pools.mapInArrow(_match_fn(group_cols, fields, objectives), schema)
 
 
 def greedy_matching(edges: DataFrame, group_cols: list[str], objective: str = MAX,
@@ -91,7 +125,7 @@ def graph_matching(edges: DataFrame, objective: str = MIN, min_weight: float | N
         raise ValueError(f"objective must be {MAX!r} or {MIN!r}")
     allowed = edges if objective == MIN or min_weight is None else edges.where(F.col("weight") > min_weight)
     sign = -1.0 if objective == MAX else 1.0
-    left = materialize(allowed.select((sign * F.round("weight", decimals)).alias("rank"), "seq1", "seq2"))
+    left = materialize(allowed.select((sign * rounded(F.col("weight"), decimals)).alias("rank"), "seq1", "seq2"))
     kept = left.select("seq1", "seq2").limit(0)
     while True:
         ends = left.select(F.explode(F.array("seq1", "seq2")).alias("end"), F.struct("rank", "seq1", "seq2").alias("edge"))

@@ -81,17 +81,18 @@ def order_by_rating(pairs: DataFrame, fields: list[str]) -> DataFrame:
 def pool_edges(members: DataFrame, keys: list[str], fields: list[str], pool: str = "pool_id") -> DataFrame:
     """Every unordered pair of distinct members of each pool, earlier arrival first.
 
-    A pool's members (at most the pool size) meet in one array, and each is listed
+    A pool's members (at most the pool size) meet in one window, and each is listed
     with those after it: n members yield n(n-1)/2 edges. One shuffle by keys and
     pool, which a later grouping by the same columns reuses.
     """
-    member = F.struct(F.col("seq").alias("at"), F.struct(*fields).alias("own"))
-    pools = members.groupBy(*keys, pool).agg(F.sort_array(F.collect_list(member)).alias("_members"))
-    firsts = pools.select(*keys, pool, "_members", F.posexplode("_members").alias("_place", "_a"))
-    later = F.slice("_members", F.col("_place") + 2, F.size("_members"))
-    return (firsts.select(*keys, pool, "_a", F.explode(later).alias("_b"))
-            .select(*keys, pool, *[F.col(f"_a.own.{f}").alias(f"{f}1") for f in fields],
-                    *[F.col(f"_b.own.{f}").alias(f"{f}2") for f in fields]))
+    in_turn = Window.partitionBy(*keys, pool).orderBy("seq")
+    placed = members.select(*keys, pool, "seq", F.struct(*fields).alias("_a")).select(
+        *keys, pool, "_a", F.row_number().over(in_turn).alias("_place"),
+        F.collect_list("_a").over(in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_members"))
+    later = F.slice("_members", F.col("_place") + 1, F.size("_members"))
+    return (placed.select(*keys, pool, "_a", F.explode(later).alias("_b"))
+            .select(*keys, pool, *[F.col(f"_a.{f}").alias(f"{f}1") for f in fields],
+                    *[F.col(f"_b.{f}").alias(f"{f}2") for f in fields]))
 
 
 # Places in an order that one window holds.

@@ -292,3 +292,16 @@ def test_skill_rule_needs_ratings_and_order_only(spark):
     requests = spark.range(500).selectExpr("0 as bucket", "id as seq", "int(id * 37 % 1009) as mmr", "7 as id", "'EU' as region", "now() as enqueued_at")
     whole, narrow = (skill_sweep(r, ["bucket"]).select("kind", "seq1", "seq2") for r in (requests, requests.select("bucket", "seq", "mmr")))
     assert sorted(map(str, whole.collect())) == sorted(map(str, narrow.collect())) != []
+
+
+def test_pools_are_matched_in_batches_with_sparks_rounding(spark):
+    """Weights that differ past nine places are ties, which the arrivals decide; halves round up."""
+    from rankmatch.operators.greedy import greedy_matching, rounded
+    weights = [0.1234567885, -0.1234567885, 0.1234567895, 2.5e-9, -0.5e-9, 1.0000000005, 123.4567890125, 0.3, -7.0, 1e7 / 3]
+    both = spark.createDataFrame([(w,) for w in weights], "w double").select(F.round("w", 9).alias("a"), rounded(F.col("w"), 9).alias("b"))
+    assert all(r["a"] == r["b"] for r in both.collect())
+
+    edges = [(p, *e) for p in range(3) for e in [(1, 2, 0.5), (1, 3, 0.5 + 1e-12), (2, 3, 0.4), (3, 4, 0.5 + 2e-12), (2, 4, 0.7), (1, 4, -0.1)]]
+    kept = greedy_matching(spark.createDataFrame(edges, "pool_id int, seq1 long, seq2 long, weight double"), ["pool_id"], "max")
+    assert "MapInArrow" in kept._jdf.queryExecution().toString()
+    assert sorted((r["pool_id"], r["seq1"], r["seq2"]) for r in kept.collect()) == [(p, *e) for p in range(3) for e in [(1, 3), (2, 4)]]

@@ -140,3 +140,11 @@ def test_published_rows_of_one_batch_are_read_in_several_tasks(spark, plain_join
     publish(spark, root, 0, lambda: {"numbers": spark.range(1000, numPartitions=4)})
     found = published(spark, root, "numbers", "id bigint").withColumn("task", F.spark_partition_id())
     assert found.count() == 1000 and found.select("task").distinct().count() > 1
+
+
+def test_pool_members_of_a_band_do_not_meet_in_one_task(spark):
+    requests = spark.range(40).selectExpr("5 bucket", "id seq", "int(id) id", "1500 mmr", "'EU' region", "timestamp'2026-03-02' enqueued_at")
+    before = spark.createDataFrame([(5, 3, [])], matchers.POOLS)
+    full = matchers.pool_outputs(requests, before, 2, lambda members: members)["matches"]
+    assert "Exchange hashpartitioning(bucket" not in full._jdf.queryExecution().executedPlan().toString()
+    assert {(r["seq"], r["pool_id"]) for r in full.collect()} == {(i, 3 + i // 2) for i in range(40)}

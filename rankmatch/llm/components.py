@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours to its smallest neighbour; then its smaller neighbours. Each step
     keeps components whole, and long chains shrink by a factor per round, so the
     rounds grow with the logarithm of the largest component. Minima are combined
-    before the shuffle, and a hub's links are split by Spark's skew joins.
+    before the shuffle, and a hub's links are split by Spark's skew joins. No join is a
+    broadcast, for which the driver would build a table of nodes in its own memory.
     """
     a, b = links.columns
     edges = written(links.where(F.col(a) != F.col(b))
@@ -33,10 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("m")).select("node", F.least("node", "m").alias("m"))
-        up = (both.where(F.col("root") > F.col("node")).join(least, "node")
+        up = (both.where(F.col("root") > F.col("node")).join(least.hint("merge"), "node")
               .select(F.col("root").alias("node"), F.col("m").alias("root")).distinct())
         low = up.groupBy("node").agg(F.min("root").alias("m"))
-        down = (up.join(low, "node").where(F.col("root") != F.col("m"))
+        down = (up.join(low.hint("merge"), "node").where(F.col("root") != F.col("m"))
                 .select(F.col("root").alias("node"), F.col("m").alias("root")))
         edges = written(down.union(low.select("node", F.col("m").alias("root"))).distinct())
     return edges.union(edges.select("root", "root").distinct())

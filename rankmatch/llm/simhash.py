@@ -119,20 +119,21 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     filed = map_arrow(prints.select("fp"), run, "key long, fp long")
     left, right = filed.select("key", F.col("fp").alias("a")), filed.select("key", F.col("fp").alias("b"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
-    return left.join(right, "key").where(close).select("a", "b").distinct()
+    return left.join(right.hint("merge"), "key").where(close).select("a", "b").distinct()
 
 
 def classes(rows: DataFrame) -> DataFrame:
     """``fp, first`` for each fingerprint of ``rows``: the first document of its class, by doc_id and key.
 
-    Rows with a null doc_id come last.
+    Rows with a null doc_id come last. Joins with tables that grow with the documents are merge joins,
+    also the caller's with this one, so that the driver builds no such table for a broadcast.
     """
     document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     nodes = written(rows.groupBy("fp").agg(F.min(document).alias("first")))
     roots = connected_components(fingerprint_links(nodes))
-    named = nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    named = nodes.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     least = named.groupBy("root").agg(F.min("first").alias("least"))
-    return named.join(least, "root").select("fp", F.col("least").alias("first"))
+    return named.join(least.hint("merge"), "root").select("fp", F.col("least").alias("first")).hint("merge")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:

@@ -89,3 +89,10 @@ def test_one_row_stays_per_class(spark):
     assert sorted((r.doc_id, r.text) for r in kept.where("text is not null").collect()) == [
         (0, near), (2, "quite another text"), (2, "the same number but other words")]
     assert kept.count() == 4
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    docs = spark.range(60).selectExpr("id doc_id", "concat('text number ', id div 2, ' of a few') text")
+    found = near_duplicates(docs)
+    assert len({r["component_id"] for r in found.collect()}) == 30
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

@@ -93,6 +93,6 @@ def test_one_row_stays_per_class(spark):
 
 def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
     docs = spark.range(60).selectExpr("id doc_id", "concat('text number ', id div 2, ' of a few') text")
-    found = near_duplicates(docs)
+    found = simhash.near_duplicates(docs)
     assert len({r["component_id"] for r in found.collect()}) == 30
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import batch, map_arrow, slices, words
+from .common import CACHES, batch, map_arrow, slices, words
 
 # Distinct words whose ids a worker remembers before it starts anew.
 REMEMBERED = 1 << 20
@@ -67,6 +67,9 @@ def word_ids(tokenizer: str) -> WordIds:
     return WordIds(tokenizer)
 
 
+CACHES.append(word_ids)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int = 0, with_ids: bool = True) -> DataFrame:
     """Each document's ids, closed by ``end_id``, in pieces of at most ``size``.
 
@@ -92,4 +95,4 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int = 0, wi
             yield batch(schema, **dict(zip((name for name, _ in schema), map(list, zip(*rows)))))
 
     return map_arrow(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run,
-                     "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
+                     "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>", caches=True)

@@ -4,9 +4,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rankmatch.llm import packing, tokens
+from rankmatch.llm import common, packing, tokens
 
 from .rows import documents
 
@@ -55,3 +56,13 @@ def test_odd_rows(spark, vocabulary):
     assert len(rows) == 12 and len({r.sequence_id for r in rows}) == 1
     assert sorted(r.offset for r in rows)[-1] + 1 <= sum(r.length for r in rows)
     assert packing.pack(docs.limit(0), vocabulary).count() == 0
+
+
+def test_other_tasks_dont_carry_remembered_words(spark, vocabulary):
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([tokens.word_ids.cache_info().currsize])], ["n"])
+
+    docs = documents(spark, ["some words"] * 16).repartition(4)
+    assert tokens.token_pieces(docs, vocabulary, 32).count() == 16
+    assert {r.n for r in common.map_arrow(docs, remembered, "n long").collect()} == {0}
